@@ -68,6 +68,20 @@ def month_index(d: str | Column, first_year: int) -> Column:
     return (F.year(d) - F.lit(first_year)) * 12 + F.month(d) - 1
 
 
+def exact_avg(c: str | Column) -> Column:
+    """Mean of present values summed as decimals, so half-way means round as written.
+
+    A double sum can land a hair below x.xx5 where the exact mean is x.xx5;
+    summing the values' decimal form keeps the mean exact to ten places.
+    """
+    return F.avg(present(c).try_cast("decimal(38,10)"))
+
+
+def round_to(c: Column, places: int) -> Column:
+    """Round half-up to ``places`` and return a double."""
+    return F.round(c, places).cast("double")
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den as double, null when den is null or zero."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from strata.functions.stats import linear_quantiles, null_safe_join
 from strata.functions.text import match_key, normalize_course
 from strata.functions.values import (
+    exact_avg,
     is_missing,
     month_index,
     present,
     ratio,
+    round_to,
     salary_band,
     tenure_years,
     utc_date,
@@ -330,7 +332,7 @@ def review_score_trend(reviews: DataFrame, hr: DataFrame) -> DataFrame:
     joined = valid.join(dept, "employee_id", "inner")
     agg = joined.groupBy("department_id", F.year("review_date").alias("year")).agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.round(F.avg("score"), 2).alias("avg_score"),
+        round_to(exact_avg("score"), 2).alias("avg_score"),
         F.count_if(F.col("score") >= 4.0).alias("_high"),
     )
     return agg.select(

@@ -126,11 +126,11 @@ def workforce_metric_aggs() -> list[Column]:
     sal, sc = valid("salary"), valid("score")
     return [
         F.count(F.lit(1)).alias("rows"),
-        F.sum(sal).alias("salary_sum"),
+        F.sum(sal.try_cast("decimal(38,10)")).alias("salary_sum"),
         F.count(sal).alias("salary_n"),
         F.min(sal).alias("salary_min"),
         F.max(sal).alias("salary_max"),
-        F.sum(sc).alias("score_sum"),
+        F.sum(sc.try_cast("decimal(38,10)")).alias("score_sum"),
         F.count(sc).alias("score_n"),
         F.count_if(~is_missing("score") & (F.col("score") >= 4.0)).alias("high"),
     ]
@@ -141,10 +141,10 @@ def workforce_metrics_from_totals(totals: DataFrame) -> DataFrame:
     g = totals.groupBy("department_id", "department_name").agg(
         F.sum("rows").alias("employee_rows"),
         F.count(F.lit(1)).alias("employees"),
-        F.round(F.sum("salary_sum") / F.sum("salary_n"), 2).alias("avg_salary"),
+        F.round(F.sum("salary_sum") / F.sum("salary_n"), 2).cast("double").alias("avg_salary"),
         F.round(F.min("salary_min"), 2).alias("min_salary"),
         F.round(F.max("salary_max"), 2).alias("max_salary"),
-        F.round(F.sum("score_sum") / F.sum("score_n"), 2).alias("avg_score"),
+        F.round(F.sum("score_sum") / F.sum("score_n"), 2).cast("double").alias("avg_score"),
         F.sum("high").alias("high_performers"),
     )
     return g.select(
