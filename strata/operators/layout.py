@@ -31,11 +31,18 @@ def compact(df: DataFrame, path: str, max_rows_per_file: int = 1_000_000, fmt: s
 
 
 def _bucket(c: Column, splits: Sequence[float], bits: int) -> Column:
-    """Range bucket of a value among sorted split points, nulls first in bucket 0."""
-    arr = F.array(*[F.lit(float(s)) for s in splits])
-    idx = F.size(F.filter(arr, lambda s: s < c.cast("double"))) + 1
+    """Rank bucket of a value among sorted split points, spread over 1..2^bits-1; null is 0.
+
+    Spreading the rank over the whole bit range lets a column with few distinct
+    values still own high-order bits of the interleaved key.
+    """
     top = (1 << bits) - 1
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.least(idx, F.lit(top))).cast("long")
+    if not splits:
+        return F.when(c.isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long")
+    arr = F.array(*[F.lit(float(s)) for s in splits])
+    rank = F.size(F.filter(arr, lambda s: s < c.cast("double")))
+    scaled = F.floor(rank * F.lit((top - 1) / len(splits))) + 1
+    return F.when(c.isNull(), F.lit(0)).otherwise(scaled).cast("long")
 
 
 def z_value(a: Column, b: Column, bits: int = Z_BITS) -> Column:

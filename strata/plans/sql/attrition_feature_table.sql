@@ -1,4 +1,4 @@
-WITH cur AS (SELECT * FROM hr_employees QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC, landed_at DESC, landed_file DESC) = 1), hires AS (SELECT employee_id, min(TRY_CAST(regexp_extract(regexp_replace(hire_date, '^\s+|\s+$', '', 'g'), '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$', 1) AS DATE)) AS first_hire_date FROM hr_employees GROUP BY employee_id),
+WITH cur AS (SELECT * FROM hr_employees QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC, landed_at DESC, landed_file DESC, name DESC NULLS LAST, email DESC NULLS LAST, department_id DESC NULLS LAST, department DESC NULLS LAST, salary DESC NULLS LAST, hire_date DESC NULLS LAST, score DESC NULLS LAST, is_active DESC NULLS LAST, termination_date DESC NULLS LAST) = 1), hires AS (SELECT employee_id, min(TRY_CAST(regexp_extract(regexp_replace(hire_date, '^\s+|\s+$', '', 'g'), '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$', 1) AS DATE)) AS first_hire_date FROM hr_employees GROUP BY employee_id),
 ver AS (SELECT employee_id, count(*) AS versions FROM (SELECT DISTINCT employee_id, name, email, department_id, department, salary, hire_date, score, is_active, termination_date, updated_at FROM hr_employees) GROUP BY employee_id),
 rv AS (SELECT employee_id, count(*) AS review_count, avg(CASE WHEN isnan(score) THEN NULL ELSE score END) AS avg_review_score FROM performance_reviews WHERE employee_id IS NOT NULL GROUP BY employee_id),
 tr AS (SELECT employee_id, sum(hours) AS training_hours FROM trainings WHERE employee_id IS NOT NULL GROUP BY employee_id)

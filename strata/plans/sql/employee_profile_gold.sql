@@ -1,4 +1,4 @@
-WITH cur AS (SELECT * FROM hr_employees QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC, landed_at DESC, landed_file DESC) = 1),
+WITH cur AS (SELECT * FROM hr_employees QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC, landed_at DESC, landed_file DESC, name DESC NULLS LAST, email DESC NULLS LAST, department_id DESC NULLS LAST, department DESC NULLS LAST, salary DESC NULLS LAST, hire_date DESC NULLS LAST, score DESC NULLS LAST, is_active DESC NULLS LAST, termination_date DESC NULLS LAST) = 1),
 dn AS (SELECT department_id, min(name) AS department_name FROM departments GROUP BY department_id),
 rv AS (SELECT employee_id, count(*) AS review_count, avg(CASE WHEN isnan(score) THEN NULL ELSE score END) AS avg_review_score, max(review_date) AS last_review_date
        FROM performance_reviews WHERE employee_id IS NOT NULL GROUP BY employee_id),
