@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.values import is_missing
 
-DEFAULT_BUCKETS = 64
-SKETCH_ACCURACY = 10_000
+DEFAULT_BUCKETS = 16
+# The sketch only balances buckets; results are exact whatever its error.
+SKETCH_ACCURACY = 500
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,7 +62,7 @@ def value_positions(
     splits = counts.groupBy(*g).agg(F.percentile_approx(value, qs, SKETCH_ACCURACY).alias("_splits"))
     bucketed = (
         null_safe_join(counts, splits, g)
-        .withColumn("_b", F.size(F.filter("_splits", lambda s: s < F.col(value))))
+        .withColumn("_b", bucket_of(F.col(value), F.col("_splits"), buckets - 1))
         .drop("_splits")
     )
     per_bucket = bucketed.groupBy(*g, "_b").agg(
@@ -89,6 +90,19 @@ def value_positions(
     )
 
 
+def bucket_of(value: Column, splits: Column, n_splits: int) -> Column:
+    """How many of the ``n_splits`` sorted split points lie below ``value``.
+
+    A plain sum of comparisons, which whole-stage codegen compiles (a lambda over
+    the array would be interpreted row by row).
+    """
+    below = [F.when(splits[i] < value, F.lit(1)).otherwise(F.lit(0)) for i in range(n_splits)]
+    total = below[0]
+    for b in below[1:]:
+        total = total + b
+    return total
+
+
 RankFn = Callable[[Column], Column]
 
 

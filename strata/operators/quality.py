@@ -199,11 +199,41 @@ def foreign_key_violations(tables: dict[str, DataFrame], keys: Sequence[ForeignK
 
 @dataclass(frozen=True)
 class Validation:
-    """What ``validate`` returns: the rule report and the two halves of the batch."""
+    """What ``validate`` returns.
 
-    report: DataFrame
-    accepted: DataFrame
-    quarantined: DataFrame
+    ``flagged`` is every row with ``failed_rules`` and one boolean column per rule
+    (``_f0``, ``_f1``...); ``report``, ``accepted`` and ``quarantined`` derive from
+    it. Materialize ``flagged`` once (``report_from`` and ``split`` work on the
+    stored copy) so the rules run over the batch a single time.
+    """
+
+    flagged: DataFrame
+    rules: list[tuple[str, str]]
+    columns: list[str]
+
+    @property
+    def report(self) -> DataFrame:
+        return report_from(self.flagged, self.rules)
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.flagged.where(F.size("failed_rules") == 0).select(*self.columns)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.flagged.where(F.size("failed_rules") > 0).select(*self.columns, "failed_rules")
+
+
+def report_from(flagged: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per rule with its violation count, from flagged rows."""
+    counts = flagged.agg(*[F.count_if(F.col(f"_f{i}")).alias(f"_v{i}") for i in range(len(rules))])
+    entries = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(f"_v{i}").alias("violations"))
+        for i, (rule, c) in enumerate(rules)
+    ]
+    return counts.select(F.explode(F.array(*entries)).alias("r")).select(
+        "r.rule", "r.column_name", "r.violations", (F.col("r.violations") == 0).alias("passed")
+    )
 
 
 def validate(
@@ -258,23 +288,6 @@ def validate(
     labels.append(F.when(key_conflict | later_copy, F.lit(f"unique:{unique_name}")))
     flagged = flagged.withColumn("failed_rules", F.filter(F.array(*labels), lambda x: x.isNotNull()))
 
-    report = flagged.agg(
-        *[F.count_if(F.col(f"_f{i}")).alias(f"_v{i}") for i in range(len(checks))]
-    ).select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(rule).alias("rule"),
-                        F.lit(c).alias("column_name"),
-                        F.col(f"_v{i}").alias("violations"),
-                    )
-                    for i, (rule, c, _) in enumerate(checks)
-                ]
-            )
-        ).alias("r")
-    ).select("r.rule", "r.column_name", "r.violations", (F.col("r.violations") == 0).alias("passed"))
+    keep = [*cols, "failed_rules", *fail_cols]
+    return Validation(flagged.select(*keep), [(rule, c) for rule, c, _ in checks], cols)
 
-    accepted = flagged.where(F.size("failed_rules") == 0).select(*cols)
-    quarantined = flagged.where(F.size("failed_rules") > 0).select(*cols, "failed_rules")
-    return Validation(report, accepted, quarantined)

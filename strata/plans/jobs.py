@@ -89,7 +89,12 @@ def silver_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write(medallion.bronze_stage(_employees(spark, data_dir), run_timestamp()), "bronze", "employees")
     counter = metrics.StageCounter()
     bronze = counter.track("bronze", store.read(spark, "bronze", "employees"))
-    silver = medallion.silver_stage(bronze, load_table(spark, data_dir, DEPARTMENTS), counter=counter)
+
+    def stage(df: DataFrame) -> DataFrame:
+        store.write(df, "silver", "_employees_distinct")
+        return store.read(spark, "silver", "_employees_distinct")
+
+    silver = medallion.silver_stage(bronze, load_table(spark, data_dir, DEPARTMENTS), counter=counter, stage=stage)
     store.write(silver, "silver", "employees")
     counts = counter.counts()
     log.info("silver dedup: %d -> %d rows", counts["bronze"], counts["dedup"])
@@ -294,7 +299,12 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule report of an extract batch; accepted and quarantined rows are written."""
+    """Rule report of an extract batch; accepted and quarantined rows are written.
+
+    The rules run once: flagged rows are written partitioned by outcome, so the
+    accepted and quarantined tables are its two partitions and the report reads
+    only the rule flags.
+    """
     store = _store(spark, "validation")
     result = quality.validate(
         _employees(spark, data_dir),
@@ -302,9 +312,10 @@ def validate_employee_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         ranges=[("salary", 0.0, None), ("score", 0.0, 5.0)],
         unique=["employee_id", "updated_at"],
     )
-    store.write(result.accepted, "silver", "employees_accepted")
-    store.write(result.quarantined, "bronze", "employees_quarantined")
-    store.write(result.report, "gold", "employee_validation_report")
+    outcome = F.when(F.size("failed_rules") == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
+    store.write(result.flagged.withColumn("outcome", outcome), "silver", "employees_validated", partition_by=["outcome"])
+    stored = quality.Validation(store.read(spark, "silver", "employees_validated"), result.rules, result.columns)
+    store.write(stored.report, "gold", "employee_validation_report")
     return store.read(spark, "gold", "employee_validation_report")
 
 
