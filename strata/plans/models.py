@@ -57,7 +57,11 @@ def train_and_score(
     train = prepared.where(F.col(key) % holdout_mod != 0)
     model = classifier_pipeline(numeric, category, label).fit(train)
     if model_path:
+        # Score with the stored model: it is what later runs reuse, and a loaded model
+        # carries no training summary (which holds a session reference that cannot be
+        # shipped to executors once the session has run observations).
         model.write().overwrite().save(model_path)
+        model = PipelineModel.load(model_path)
     scored = model.transform(prepared).select(
         key, vector_to_array("probability")[1].alias("risk"), F.col(label)
     )
