@@ -82,21 +82,25 @@ class IncrementalLoader:
     def load(self, landing: DataFrame, run_ts: dt.datetime) -> int:
         """Load the files of ``landing`` (a file-source DataFrame) not loaded before.
 
-        Returns the number of rows appended.
+        The new rows are written once; the ledger entries (one per file) are then
+        counted from the written run folder, so the landing files are read a
+        single time. Returns the number of rows appended.
         """
         run_id = f"{run_ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         lineage = normalize_column_names(ingest_metadata(landing, run_ts))
         loaded = self.ledger().select("source_file").distinct()
         fresh = lineage.join(loaded, lineage["_source_file"] == loaded["source_file"], "left_anti")
-        files = fresh.groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows")).collect()
-        if not files:
-            return 0
-        fresh.write.mode("errorifexists").parquet(f"{self.bronze_path}/_run={run_id}")
-        entries = self.spark.createDataFrame(
-            [(run_id, r["_source_file"], r["rows"], run_ts) for r in files], LEDGER_SCHEMA
+        run_path = f"{self.bronze_path}/_run={run_id}"
+        fresh.write.mode("errorifexists").parquet(run_path)
+        entries = (
+            self.spark.read.parquet(run_path)
+            .groupBy(F.col("_source_file").alias("source_file"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(run_id).alias("run_id"), "source_file", "rows", F.lit(run_ts).cast("timestamp").alias("loaded_at"))
         )
         entries.write.mode("append").parquet(self.ledger_path)
-        return sum(r["rows"] for r in files)
+        appended = self.ledger().where(F.col("run_id") == run_id).agg(F.sum("rows")).first()[0]
+        return int(appended or 0)
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """Bronze rows of committed runs only."""
