@@ -205,8 +205,15 @@ def group_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract columns against the declared schema: ok, mistyped, missing or extra."""
-    return quality.schema_report(spark, _employees(spark, data_dir), EXPECTED_EMPLOYEE_SCHEMA)
+    """Extract columns against the declared schema: ok, mistyped, missing or extra.
+
+    The conformed rows (expected columns in order, failed casts and missing
+    columns null) are written to silver.
+    """
+    store = _store(spark, "schema")
+    hr = _employees(spark, data_dir)
+    store.write(quality.conform_to_schema(hr, EXPECTED_EMPLOYEE_SCHEMA), "silver", "employees_conformed")
+    return quality.schema_report(spark, hr, EXPECTED_EMPLOYEE_SCHEMA)
 
 
 def employee_features(hr: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
@@ -459,6 +466,20 @@ def distinct_employees_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.distinct_employees_approx(_employees(spark, data_dir))
 
 
+# Currency labels as typed in budget lines, mapped to ISO codes.
+CURRENCY_CODES = {"BRL": "BRL", "brl": "BRL", "R$": "BRL"}
+
+
+def budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget per department, fiscal year and category over distinct lines, currency labels unified."""
+    return workforce.budget_summary(load_table(spark, data_dir, BUDGET), CURRENCY_CODES)
+
+
+def reviewer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: reviews written, employees reviewed, mean score given, self-reviews and unknown reviewees."""
+    return workforce.reviewer_load(load_table(spark, data_dir, REVIEWS), _employees(spark, data_dir))
+
+
 # --- API payloads ----------------------------------------------------------------------------
 
 

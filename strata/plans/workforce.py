@@ -435,3 +435,41 @@ def duplicate_reduction(hr: DataFrame) -> DataFrame:
         percent(F.col("rows") - F.col("distinct_rows"), F.col("rows"), 2).alias("exact_copy_pct"),
         percent(F.col("rows") - F.col("distinct_records"), F.col("rows"), 2).alias("reduction_pct"),
     )
+
+
+def budget_summary(budget_lines: DataFrame, currency_codes: dict[str, str]) -> DataFrame:
+    """Budget per department, fiscal year and category over distinct lines.
+
+    Exact copies of a line count once; currency labels are mapped to codes (an
+    unknown label is kept trimmed and upper-cased); negative adjustments are
+    counted and summed apart.
+    """
+    mapping = F.create_map(*[x for kv in currency_codes.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    label = F.trim(F.col("currency"))
+    lines = budget_lines.distinct().withColumn(
+        "currency", F.coalesce(F.element_at(mapping, label), F.upper(label))
+    )
+    return lines.groupBy("department_id", "fiscal_year", "category", "currency").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("amount") < 0).alias("adjustments"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), F.lit(0.0)).alias("adjustment_amount"),
+    )
+
+
+def reviewer_load(reviews: DataFrame, hr: DataFrame) -> DataFrame:
+    """Per non-null reviewer: reviews, distinct reviewees, mean score given, self-reviews, unknown reviewees.
+
+    Valid scores lie in 0..5; the known employees are the distinct ids of the
+    extract, joined as a key set.
+    """
+    known = hr.select(F.col("employee_id").alias("_known")).distinct()
+    r = reviews.where(F.col("reviewer_id").isNotNull()).join(known, F.col("employee_id") == F.col("_known"), "left")
+    valid = F.when(F.col("score").between(0.0, 5.0), F.col("score"))
+    return r.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("employee_id").alias("reviewees"),
+        round_to(exact_avg(valid), 2).alias("avg_score_given"),
+        F.count_if(F.col("employee_id") == F.col("reviewer_id")).alias("self_reviews"),
+        F.count_if(F.col("employee_id").isNotNull() & F.col("_known").isNull()).alias("unknown_reviewees"),
+    )
