@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,19 +39,12 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 def ingest_metadata(df: DataFrame, run_ts: dt.datetime, source_file: str | None = None) -> DataFrame:
     """Append ingestion lineage: the run instant, the source file URI and the run date.
 
-    The file comes from the scan's hidden ``_metadata`` column, so this must be
-    applied to a file-source DataFrame before joins or aggregates; other input gets
-    ``source_file`` or an empty string.
+    The file URI is that of the file the scan task is reading, so this must be
+    applied to a file-source DataFrame before joins or aggregates; rows not read
+    from a file get ``source_file`` if given, else an empty string.
     """
     ts = F.lit(run_ts).cast("timestamp")
-    if source_file is not None:
-        src = F.lit(source_file)
-    else:
-        try:
-            df.select(F.col("_metadata.file_path"))
-            src = F.col("_metadata.file_path")
-        except AnalysisException:
-            src = F.lit("")
+    src = F.lit(source_file) if source_file is not None else F.input_file_name()
     return df.withColumns(
         {
             "_ingestion_timestamp": ts,

@@ -46,7 +46,7 @@ def stream_bronze(stream: DataFrame, bronze_path: str, checkpoint: str) -> None:
     with_lineage = normalize_column_names(stream).withColumns(
         {
             "_ingestion_timestamp": F.current_timestamp(),
-            "_source_file": F.col("_metadata.file_path"),
+            "_source_file": F.input_file_name(),
             "_ingestion_date": F.current_date(),
         }
     )
