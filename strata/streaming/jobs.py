@@ -21,6 +21,7 @@ from strata.operators.cleaning import normalize_column_names
 from strata.operators.history import DELIVERY_COLUMNS
 
 BATCH_COLUMN = "_batch"
+RECORD_KEY = "_record_key"
 
 
 def landing_stream(
@@ -72,23 +73,29 @@ def stream_silver(
     arrival: str = "landed_at",
     date_column: str = "hire_date",
 ) -> None:
-    """First copy of each record (all columns but delivery ones), typed and enriched.
-
-    A streaming aggregate per record keeps its earliest arrival and the first and
-    last micro-batch that saw it; a record is written once, in the batch that
-    first saw it. The department lookup is a static join inside the batch.
+    """Each record (all columns but delivery ones) once, with its earliest arrival, typed and enriched.
+
+    A streaming aggregate per record keeps its earliest arrival and the micro-batch
+    that brought it. A batch writes a record only when it brought the record's
+    earliest copy so far: new records, and the rare record whose earlier copy
+    arrives after a later one. ``read_silver`` resolves such a record to its
+    earliest arrival, so the result does not depend on arrival order.
+    The department lookup is a static join inside the batch.
     """
     record = [c for c in stream.columns if c not in DELIVERY_COLUMNS]
     seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(*record).agg(
-        F.min(arrival).alias(arrival), F.min("_seen").alias("_first"), F.max("_seen").alias("_last")
+        F.min(arrival).alias(arrival),
+        F.min_by("_seen", arrival).alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
     )
     dims = departments.select(
         "department_id", F.col("name").alias("department_name"), F.col("manager").alias("department_manager")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_first") == F.col("_last")).drop("_first", "_last")
-        typed = fresh.withColumn(date_column, parse_date_text(date_column))
+        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+        keyed = fresh.withColumn(RECORD_KEY, F.sha2(F.to_json(F.struct(*record)), 256))
+        typed = keyed.withColumn(date_column, parse_date_text(date_column))
         enriched = typed.join(dims, typed["department_id"] == dims["department_id"], "left").select(
             *[typed[c] for c in typed.columns], "department_name", "department_manager"
         )
@@ -175,7 +182,11 @@ def daily_changes_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def read_silver(spark: SparkSession, path: str, arrival: str = "landed_at") -> DataFrame:
+    """Silver as written by ``stream_silver``: one row per record with its earliest arrival."""
+    rows = spark.read.parquet(path).drop(BATCH_COLUMN)
+    keys = [c for c in rows.columns if c != arrival]
+    out = [c for c in rows.columns if c != RECORD_KEY]
+    return rows.groupBy(*keys).agg(F.min(arrival).alias(arrival)).select(*out)
 
 
