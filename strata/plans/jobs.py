@@ -226,7 +226,7 @@ def employee_features(hr: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
 
 
 def feature_checks(df: DataFrame) -> DataFrame:
-    """Violations of the feature contract: null salary or score, negative tenure, unknown band."""
+    """Rows breaking the feature rules: null salary or score, negative tenure, unknown band."""
     bands = ["Junior", "Mid", "Senior", "Staff", "Principal"]
     return df.agg(
         F.count_if(F.col("salary").isNull() | F.isnan("salary")).alias("null_salary"),
