@@ -342,8 +342,9 @@ def review_score_trend(reviews: DataFrame, hr: DataFrame) -> DataFrame:
 
 def training_coverage(hr: DataFrame, trainings: DataFrame, year: int = 2024) -> DataFrame:
     """Share of each department's active employees with a training completed in ``year``."""
+    in_year = F.col("completion_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))
     trained = (
-        trainings.where(F.year("completion_date") == year)
+        trainings.where(in_year)
         .where(F.col("employee_id").isNotNull())
         .select("employee_id")
         .distinct()
