@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.stats import null_safe_join
 from strata.functions.values import parse_date_text
 
 VERSION_ORDER = ("updated_at", "landed_at", "landed_file")
@@ -51,10 +52,15 @@ def upsert_latest(
     """Merge a change batch into a current-state table: the latest version per key wins.
 
     Idempotent, order-independent and never deletes: re-merging a batch, or one
-    whose versions are all older, returns the same table.
+    whose versions are all older, returns the same table. Only keys present in
+    the batch are re-aggregated; the other rows pass through an anti-join on the
+    batch's keys, so a small batch does not shuffle a large table.
     """
-    both = target.unionByName(changes.select(*target.columns))
-    return latest_per_key(both, key, order)
+    changes = changes.select(*target.columns)
+    keys = changes.select(key).distinct()
+    untouched = null_safe_join(target, keys, [key], "left_anti")
+    touched = null_safe_join(target, keys, [key], "left_semi")
+    return untouched.unionByName(latest_per_key(touched.unionByName(changes), key, order))
 
 
 def snapshot_as_of(
