@@ -249,24 +249,22 @@ def validate(
     occurs more than once. Of a group of exact copies one row is accepted when it
     fails nothing else and the other copies are quarantined; rows sharing a key
     but differing elsewhere are all quarantined. Quarantined rows carry
-    ``failed_rules``. Copy and key counts come from partial aggregates joined back
-    by a row hash, so a hot group of copies never lands in one task.
+    ``failed_rules``. Copy and key counts come from stacked partial aggregates
+    joined back on the key, so a hot group of copies never lands in one task:
+    when every row of a key is the same, the first of them is the key's least
+    row id; when they differ, all are quarantined anyway.
     """
     cols = df.columns
-    rows = df.withColumns(
-        {
-            "_row_id": F.monotonically_increasing_id(),
-            "_row_key": F.sha2(F.to_json(F.struct(*cols)), 256),
-        }
-    )
-    copies = rows.groupBy("_row_key", *unique).agg(
-        F.count(F.lit(1)).alias("_copies"), F.min("_row_id").alias("_first_id")
-    )
+    rows = df.withColumn("_row_id", F.monotonically_increasing_id())
+    # Copies collapse in a partial aggregate over all columns; the key aggregate
+    # then knows how many distinct rows share each key and which row came first.
+    copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"), F.min("_row_id").alias("_first"))
     keys = copies.groupBy(*unique).agg(
-        F.sum("_copies").alias("_occurrences"), F.count(F.lit(1)).alias("_distinct")
+        F.sum("_copies").alias("_occurrences"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.min("_first").alias("_first_id"),
     )
-    flagged = rows.join(copies.select("_row_key", "_first_id"), "_row_key", "left")
-    flagged = null_safe_join(flagged, keys, list(unique), "left")
+    flagged = null_safe_join(rows, keys, list(unique), "left")
 
     unique_name = ",".join(unique)
     checks: list[tuple[str, str, Column]] = []
