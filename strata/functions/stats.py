@@ -168,15 +168,13 @@ def linear_quantiles(
     return out.select(*cols)
 
 
-def lower_medians(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> dict[str, object]:
-    """Lower median of each column over its present values, in one distributed pass.
+def by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Unpivot columns into ``(_column, _value)`` rows, values as double.
 
-    The columns are unpivoted into ``(column, value)`` so one job ranks them all;
-    only one number per column returns to the Python driver.
+    The column name comes out of a generator, so joins on it stay hash joins
+    (a literal group column would be folded into a nested-loop join).
     """
-    if not columns:
-        return {}
-    long = df.select(
+    return df.select(
         F.explode(
             F.array(
                 *[
@@ -186,6 +184,23 @@ def lower_medians(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_
             )
         ).alias("_kv")
     ).select("_kv._column", "_kv._value")
+
+
+def lower_medians(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> dict[str, object]:
+    """Lower median of each column over its present values, in one distributed pass.
+
+    The columns are unpivoted into ``(column, value)`` so one job ranks them all;
+    only one number per column returns to the Python driver.
+    """
+    if not columns:
+        return {}
+    long = by_column(df, columns)
     stats = order_statistics(long, "_value", ["_column"], {"_median": lower_median_rank}, buckets)
     found = {r["_column"]: r["_median"] for r in stats.collect()}
     return {c: found.get(c) for c in columns}
+
+
+def overall_linear_quantile(df: DataFrame, value: str, p: float, buckets: int = DEFAULT_BUCKETS) -> float | None:
+    """Exact linear-interpolation quantile of one column over all rows, as a number."""
+    rows = linear_quantiles(by_column(df, [value]), "_value", ["_column"], {"_q": p}, buckets).collect()
+    return rows[0]["_q"] if rows else None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import text as tx
-from strata.functions.stats import linear_quantiles, lower_medians, null_safe_join
+from strata.functions.stats import linear_quantiles, lower_medians, null_safe_join, overall_linear_quantile
 from strata.functions.values import is_missing, parse_date_text, text_to_double
 
 LINEAGE_COLUMNS = ("_ingestion_timestamp", "_source_file", "_ingestion_date")
@@ -138,7 +138,7 @@ def impute_group_median(
     with value-range buckets, so a hot group is still sorted by many tasks.
     """
     per_group = linear_quantiles(df, value, [group], {"_group_median": 0.5}, buckets).drop("_rows")
-    overall = overall_median(df, value, buckets)
+    overall = overall_linear_quantile(df, value, 0.5, buckets)
     filled = null_safe_join(df, per_group, [group], "left")
     fill = F.coalesce(F.col("_group_median"), F.lit(overall).cast("double"))
     return filled.withColumn(
@@ -146,13 +146,6 @@ def impute_group_median(
     ).select(*df.columns)
 
 
-def overall_median(df: DataFrame, value: str, buckets: int = 64) -> float | None:
-    """The interpolated median of a column over all rows, as a number."""
-    long = df.select(F.lit("all").alias("_scope"), F.col(value))
-    rows = linear_quantiles(long, value, ["_scope"], {"_m": 0.5}, buckets).collect()
-    return rows[0]["_m"] if rows else None
-
-
 def mask_pii(
     df: DataFrame,
     email: str | None = "email",
