@@ -234,3 +234,21 @@ def test_upsert_is_idempotent_and_order_free(spark):
 
     assert as_set(first) == as_set(again) == as_set(other)
     assert dict((r["employee_id"], r["name"]) for r in first.collect()) == {1: "new", 2: "x"}
+
+
+def test_feature_transform_falls_back_to_overall_median(spark):
+    from strata.plans.jobs import employee_features
+
+    # Made-up employees: padded, lower- and upper-case labels; one alone in its department with no salary.
+    rows = [
+        (1001, "  Engineering ", 85000.0, "2020-01-15", 4.2),
+        (1002, "hr", None, "2019-06-01", 3.8),
+        (1003, "FINANCE", 91000.0, "2021-03-20", None),
+    ]
+    df = spark.createDataFrame(rows, "employee_id int, department string, salary double, hire_date string, score double")
+    out = {r["employee_id"]: r for r in employee_features(df).collect()}
+    assert [out[i]["department"] for i in (1001, 1002, 1003)] == ["Engineering", "Hr", "Finance"]
+    assert out[1002]["salary"] == 88000.0
+    assert out[1003]["score"] == 0.0
+    assert all(r["tenure_years"] >= 0 for r in out.values())
+    assert {r["salary_band"] for r in out.values()} <= {"Junior", "Mid", "Senior", "Staff", "Principal"}
