@@ -145,3 +145,30 @@ def test_stream_bronze_restart_keeps_every_row_once(spark, scratch):
     bronze = spark.read.parquet(f"{scratch}/bronze")
     assert bronze.count() == 5
     assert bronze.where(F.col("_source_file").startswith("file:")).count() == 5
+
+
+def test_daily_changes_count_late_rows(spark, scratch):
+    cols = "employee_id bigint, department_id int, updated_at timestamp, landed_at timestamp"
+    t = dt.datetime
+    on_time = [(1, 10, t(2020, 1, 1, 8, tzinfo=UTC), t(2020, 1, 1, 9, tzinfo=UTC)), (2, 10, t(2020, 1, 2, 8, tzinfo=UTC), t(2020, 1, 2, 9, tzinfo=UTC))]
+    late = [(3, 10, t(2020, 1, 1, 20, tzinfo=UTC), t(2020, 4, 1, tzinfo=UTC)), (1, 10, t(2020, 1, 1, 9, tzinfo=UTC), t(2020, 4, 2, tzinfo=UTC))]
+    schema = spark.createDataFrame([], cols).schema
+    landing = f"{scratch}/landing"
+
+    def run():
+        streams.stream_daily_changes(streams.landing_stream(spark, landing, schema, 1), f"{scratch}/totals", f"{scratch}/ck")
+
+    spark.createDataFrame(on_time, cols).write.parquet(landing, mode="append")
+    run()
+    spark.createDataFrame(late, cols).write.parquet(landing, mode="append")
+    run()
+    totals = streams.latest_totals(spark, f"{scratch}/totals", ["day", "department_id", "employee_id"])
+    got = {str(r["day"]): (r["changes"], r["employees"]) for r in streams.daily_changes_from_totals(totals).collect()}
+    assert got == {"2020-01-01": (3, 2), "2020-01-02": (1, 1)}
+
+
+def test_compaction_file_count_is_minimal(spark, scratch):
+    df = _events(spark, 1000).repartition(25)
+    tasks = compact(df, f"{scratch}/c", max_rows_per_file=300)
+    sizes = [r["rows"] for r in file_ranges(spark.read.parquet(f"{scratch}/c"), ["employee_id"]).collect()]
+    assert tasks == 4 and max(sizes) <= 300 and len(sizes) <= 2 * tasks and sum(sizes) == 1000
