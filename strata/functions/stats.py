@@ -41,43 +41,52 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def value_positions(
-    df: DataFrame,
-    value: str,
-    groups: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Rank every distinct present value within its group.
-
-    Returns one row per ``(groups..., value)`` with
-    ``_n`` rows holding the value, ``_pos`` its 1-based dense position in ascending
-    order, ``_cum`` the rows up to and including it, and the group totals
-    ``_distinct`` and ``_rows``. Null and NaN values are left out.
-    """
-    g = list(groups)
-    if not g:
-        raise ValueError("value_positions needs a group column; unpivot or add one")
+def _bucketed_counts(df: DataFrame, value: str, g: list[str], buckets: int) -> DataFrame:
+    """Distinct ``(groups, value)`` with row counts ``_n`` and value-range bucket ``_b``."""
     counts = df.where(~is_missing(value)).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_n"))
     qs = [i / buckets for i in range(1, buckets)]
     splits = counts.groupBy(*g).agg(F.percentile_approx(value, qs, SKETCH_ACCURACY).alias("_splits"))
-    bucketed = (
+    return (
         null_safe_join(counts, splits, g)
         .withColumn("_b", bucket_of(F.col(value), F.col("_splits"), buckets - 1))
         .drop("_splits")
     )
-    per_bucket = bucketed.groupBy(*g, "_b").agg(
-        F.count(F.lit(1)).alias("_bd"), F.sum("_n").alias("_bn")
-    )
+
+
+def _bucket_offsets(bucketed: DataFrame, g: list[str]) -> DataFrame:
+    """Per ``(groups, bucket)``: distinct values and rows before it, and the group totals."""
+    per_bucket = bucketed.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_bd"), F.sum("_n").alias("_bn"))
     by_group = Window.partitionBy(*g)
     before = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    return per_bucket.select(
         *g,
         "_b",
+        "_bn",
         F.coalesce(F.sum("_bd").over(before), F.lit(0)).alias("_d0"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n0"),
         F.sum("_bd").over(by_group).alias("_distinct"),
         F.sum("_bn").over(by_group).alias("_rows"),
     )
+
+
+def value_positions(
+    df: DataFrame,
+    value: str,
+    groups: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rank every distinct present value within its group.
+
+    Returns one row per ``(groups..., value)`` with
+    ``_n`` rows holding the value, ``_pos`` its 1-based dense position in ascending
+    order, ``_cum`` the rows up to and including it, and the group totals
+    ``_distinct`` and ``_rows``. Null and NaN values are left out.
+    """
+    g = list(groups)
+    if not g:
+        raise ValueError("value_positions needs a group column; unpivot or add one")
+    bucketed = _bucketed_counts(df, value, g, buckets)
+    offsets = _bucket_offsets(bucketed, g).drop("_bn")
     in_bucket = Window.partitionBy(*g, "_b").orderBy(value)
     return (
         null_safe_join(bucketed, offsets, g + ["_b"])
@@ -120,16 +129,33 @@ def order_statistics(
 ) -> DataFrame:
     """Per group, the value at each 1-based row rank given as a function of the count.
 
-    Returns ``groups..., _rows`` and one column per entry of ``ranks``.
+    Per-bucket totals (a few rows per group) locate the bucket holding each
+    target rank, and only those buckets are sorted. Returns
+    ``groups..., _rows`` and one column per entry of ``ranks``.
     """
-    pos = value_positions(df, value, groups, buckets)
+    g = list(groups)
+    if not g:
+        raise ValueError("order_statistics needs a group column; unpivot or add one")
+    bucketed = _bucketed_counts(df, value, g, buckets)
+    offsets = _bucket_offsets(bucketed, g)
     n = F.col("_rows")
+    targets = offsets.withColumns({f"_k_{name}": fn(n) for name, fn in ranks.items()})
+    holds_target = None
+    for name in ranks:
+        k = F.col(f"_k_{name}")
+        here = (F.col("_n0") < k) & (k <= F.col("_n0") + F.col("_bn"))
+        holds_target = here if holds_target is None else holds_target | here
+    wanted = targets.where(holds_target).drop("_bn", "_d0", "_distinct")
+    in_bucket = Window.partitionBy(*g, "_b").orderBy(value)
+    ranked = null_safe_join(bucketed, wanted, g + ["_b"]).withColumn(
+        "_cum", F.col("_n0") + F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    )
 
     def holds(k: Column) -> Column:
         return (F.col("_cum") - F.col("_n") < k) & (k <= F.col("_cum"))
 
-    aggs = [F.max(F.when(holds(fn(n)), F.col(value))).alias(name) for name, fn in ranks.items()]
-    return pos.groupBy(*groups).agg(F.max("_rows").alias("_rows"), *aggs)
+    aggs = [F.max(F.when(holds(F.col(f"_k_{name}")), F.col(value))).alias(name) for name in ranks]
+    return ranked.groupBy(*g).agg(F.max("_rows").alias("_rows"), *aggs)
 
 
 def _fraction(p: float) -> Fraction:
