@@ -246,15 +246,16 @@ def monthly_headcount(hr: DataFrame, first_year: int = FIRST_YEAR, months: int =
 
     The state at a month end is the version with the greatest change time up to
     it. A version therefore covers the month-ends from its change month to the
-    month before the next version's; covered months are expanded (at most
-    ``months`` rows per employee in all) and counted where the employee is employed.
+    month before the next version's. Each covered run adds +1 at its first month
+    and -1 after its last; the per-(department, month) sums are cumulated over a
+    ``months``-row calendar of each department, so no employee is expanded month
+    by month.
     """
     tied = hr.groupBy("employee_id", "updated_at").agg(
         F.max(F.struct("landed_at", "landed_file", "department_id", "is_active")).alias("v")
     )
     w = Window.partitionBy("employee_id").orderBy("updated_at")
     versions = tied.select(
-        "employee_id",
         F.col("v.department_id").alias("department_id"),
         F.coalesce(F.col("v.is_active"), F.lit(True)).alias("employed"),
         month_index(utc_date("updated_at"), first_year).alias("m0"),
@@ -262,10 +263,25 @@ def monthly_headcount(hr: DataFrame, first_year: int = FIRST_YEAR, months: int =
     )
     start = F.greatest(F.col("m0"), F.lit(0))
     stop = F.least(F.coalesce(F.col("m1"), F.lit(months)), F.lit(months))
-    covered = versions.where(F.col("employed") & (stop > start)).select(
-        "department_id", F.explode(F.sequence(start, stop - 1)).alias("m")
-    )
-    return covered.groupBy("department_id", "m").agg(F.count(F.lit(1)).alias("headcount")).select(
+    steps = versions.where(F.col("employed") & (stop > start)).select(
+        "department_id",
+        F.explode(
+            F.array(
+                F.struct(start.alias("m"), F.lit(1).alias("d")),
+                F.struct(stop.alias("m"), F.lit(-1).alias("d")),
+            )
+        ).alias("e"),
+    ).select("department_id", "e.m", "e.d").where(F.col("m") < months)
+    deltas = steps.groupBy("department_id", "m").agg(F.sum("d").alias("d"))
+    calendar = deltas.select("department_id").distinct().select(
+        "department_id", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m")
+    )
+    filled = null_safe_join(calendar, deltas, ["department_id", "m"], "left")
+    running = Window.partitionBy("department_id").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    heads = filled.select(
+        "department_id", "m", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(running).cast("bigint").alias("headcount")
+    )
+    return heads.where(F.col("headcount") > 0).select(
         "department_id", _month_start(F.col("m"), first_year).alias("month"), "headcount"
     )
 
