@@ -21,7 +21,7 @@ from strata.operators.layout import zorder
 from strata.plans import medallion, models, tables, workforce
 from strata.session import new_run_dir, run_timestamp
 from strata.sources import api
-from strata.sources.files import load_table, table_path
+from strata.sources.files import load_table, read_parquet, table_path
 from strata.sources.layers import LayerStore
 
 log = logging.getLogger(__name__)
@@ -591,5 +591,5 @@ def zorder_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract read as typed rows, exactly as stored."""
-    return spark.read.parquet(table_path(data_dir, EMPLOYEES))
+    return read_parquet(spark, table_path(data_dir, EMPLOYEES))
 
