@@ -475,6 +475,11 @@ def budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.budget_summary(load_table(spark, data_dir, BUDGET), CURRENCY_CODES)
 
 
+def budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2025 budget per department and category from the 2019-2024 yearly trend."""
+    return workforce.budget_forecast(load_table(spark, data_dir, BUDGET))
+
+
 def reviewer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: reviews written, employees reviewed, mean score given, self-reviews and unknown reviewees."""
     return workforce.reviewer_load(load_table(spark, data_dir, REVIEWS), _employees(spark, data_dir))

@@ -490,3 +490,36 @@ def reviewer_load(reviews: DataFrame, hr: DataFrame) -> DataFrame:
         F.count_if(F.col("employee_id") == F.col("reviewer_id")).alias("self_reviews"),
         F.count_if(F.col("employee_id").isNotNull() & F.col("_known").isNull()).alias("unknown_reviewees"),
     )
+
+
+def budget_forecast(budget_lines: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Next year's budget per department and category from a straight-line trend.
+
+    Distinct lines are summed per (department, category, fiscal year) in the
+    window; years without lines count as zero. The least-squares line through
+    the yearly totals needs only per-group sums, so the fit is one aggregate.
+    """
+    years = last_year - first_year + 1
+    per_year = (
+        budget_lines.distinct()
+        .where(F.col("fiscal_year").between(first_year, last_year))
+        .groupBy("department_id", "category", "fiscal_year")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    x = (F.col("fiscal_year") - F.lit(first_year)).cast("double")
+    sums = per_year.groupBy("department_id", "category").agg(
+        F.sum("amount").alias("sy"), F.sum(x * F.col("amount")).alias("sxy")
+    )
+    n = float(years)
+    sx = n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
+    fit = sums.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.lit(sx)) / F.lit(n))
+    return fit.select(
+        "department_id",
+        "category",
+        F.lit(last_year + 1).alias("fiscal_year"),
+        (F.col("intercept") + F.col("slope") * F.lit(n)).alias("forecast"),
+        "slope",
+        "intercept",
+    )

@@ -17,7 +17,7 @@ LAZY_JOBS = [
     "attrition_feature_table", "monthly_headcount", "turnover_rate_by_department", "payroll_vs_budget",
     "band_mix_by_department", "review_score_trend", "training_coverage", "duplicate_reduction",
     "salary_quantiles_approx", "distinct_employees_approx", "employee_snapshot_as_of", "flatten_json_payload",
-    "latest_review_per_employee", "training_summary_per_employee", "budget_summary", "reviewer_load",
+    "latest_review_per_employee", "training_summary_per_employee", "budget_summary", "reviewer_load", "budget_forecast",
 ]
 
 
