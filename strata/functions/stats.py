@@ -99,17 +99,26 @@ def value_positions(
     )
 
 
-def bucket_of(value: Column, splits: Column, n_splits: int) -> Column:
-    """How many of the ``n_splits`` sorted split points lie below ``value``.
+def rank_among(value: Column, splits: Sequence[Column]) -> Column:
+    """How many of the ascending ``splits`` lie strictly below ``value``.
 
-    A plain sum of comparisons, which whole-stage codegen compiles (a lambda over
-    the array would be interpreted row by row).
+    A binary search written as nested CASE expressions: each row makes about
+    log2(len(splits)) comparisons, and whole-stage codegen compiles it to
+    plain branches.
     """
-    below = [F.when(splits[i] < value, F.lit(1)).otherwise(F.lit(0)) for i in range(n_splits)]
-    total = below[0]
-    for b in below[1:]:
-        total = total + b
-    return total
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value > splits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(splits))
+
+
+def bucket_of(value: Column, splits: Column, n_splits: int) -> Column:
+    """How many of the ``n_splits`` sorted split points in an array column lie below ``value``."""
+    return rank_among(value, [splits[i] for i in range(n_splits)])
 
 
 RankFn = Callable[[Column], Column]

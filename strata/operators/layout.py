@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Z_BITS = 10
+from strata.functions.stats import rank_among
+
+Z_BITS = 8
 
 
 def compact(df: DataFrame, path: str, max_rows_per_file: int = 1_000_000, fmt: str = "parquet") -> int:
@@ -39,8 +41,7 @@ def _bucket(c: Column, splits: Sequence[float], bits: int) -> Column:
     top = (1 << bits) - 1
     if not splits:
         return F.when(c.isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long")
-    arr = F.array(*[F.lit(float(s)) for s in splits])
-    rank = F.size(F.filter(arr, lambda s: s < c.cast("double")))
+    rank = rank_among(c.cast("double"), [F.lit(float(s)) for s in splits])
     scaled = F.floor(rank * F.lit((top - 1) / len(splits))) + 1
     return F.when(c.isNull(), F.lit(0)).otherwise(scaled).cast("long")
 
@@ -65,7 +66,8 @@ def zorder(
     """Rewrite a table clustered along a Z-order curve of two columns.
 
     Each column is mapped to rank buckets by an approximate quantile sketch (one
-    aggregate, a few hundred numbers returned), the buckets are bit-interleaved,
+    aggregate, a few hundred numbers returned; the bucket is a binary search over
+    literal split points), the buckets are bit-interleaved,
     and the rows are range-partitioned into ``files`` files and sorted within them,
     so every file spans a narrow range of both columns.
     """
@@ -79,9 +81,12 @@ def zorder(
     for c in columns:
         splits = sorted(set(sketch[c] or []))
         buckets.append(_bucket(as_num[c], splits, bits))
-    z = z_value(buckets[0], buckets[1], bits)
+    # Buckets first, as columns, so the interleaving reads each one instead of
+    # repeating its comparisons for every bit.
+    with_buckets = df.withColumns({"_za": buckets[0], "_zb": buckets[1]})
     (
-        df.withColumn("_z", z)
+        with_buckets.withColumn("_z", z_value(F.col("_za"), F.col("_zb"), bits))
+        .drop("_za", "_zb")
         .repartitionByRange(files, "_z")
         .sortWithinPartitions("_z")
         .drop("_z")

@@ -21,10 +21,14 @@ def load_by_landing_date(df: DataFrame, path: str, arrival: str = "landed_at") -
     """Write rows partitioned by the UTC date they landed, replacing only the dates written.
 
     Dynamic partition overwrite makes a reload of a date idempotent and leaves
-    every other date's partition untouched.
+    every other date's partition untouched. Rows are range-partitioned by
+    (date, arrival time) first, so each writing task covers a run of consecutive
+    dates (few files per date) and a date holding a large share of rows is still
+    split across tasks by time.
     """
     (
         df.withColumn("landing_date", utc_date(arrival))
+        .repartitionByRange("landing_date", arrival)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("landing_date")
