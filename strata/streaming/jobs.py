@@ -56,8 +56,11 @@ def stream_bronze(stream: DataFrame, bronze_path: str, checkpoint: str) -> None:
 
 
 def _overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Replace the batch's own partition; at most one file per core per batch."""
+    cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
     (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id))
+        df.coalesce(cores)
+        .withColumn(BATCH_COLUMN, F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
