@@ -6,7 +6,9 @@ task. Instead the values are first reduced to distinct ``(group, value, count)``
 rows by a partial aggregate, then cut into value-range buckets using an
 approximate quantile sketch of each group, and only a bucket is sorted by one
 task. Per-bucket totals (a few rows per group) give each bucket its offset, so
-every distinct value gets an exact rank and cumulative row count.
+every distinct value gets an exact rank and cumulative row count. Quantiles need
+only the bucket that holds their target rank, so only that bucket is sorted.
+The sketch only balances the buckets: results are exact whatever its error.
 """
 
 from __future__ import annotations
