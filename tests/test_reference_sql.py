@@ -24,3 +24,20 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     sql = reference_sql(include_run_stamped=True)[name]
     ok, msg = compare(job(spark, data_dir), data_dir, sql, drop=RUN_STAMPED.get(name, []))
     assert ok, msg
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_validation_split_keeps_every_row(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    from strata.operators import quality
+
+    hr = spark.read.parquet(f"{data_root}/{folder}/hr_employees.parquet")
+    result = quality.validate(
+        hr, jobs.REQUIRED_EMPLOYEE_COLUMNS, [("salary", 0.0, None), ("score", 0.0, 5.0)], ["employee_id", "updated_at"]
+    )
+    accepted, quarantined = result.accepted, result.quarantined
+    assert accepted.count() + quarantined.count() == hr.count()
+    assert quarantined.where(F.size("failed_rules") == 0).count() == 0
+    # No accepted row shares its version key with another accepted row.
+    assert accepted.groupBy("employee_id", "updated_at").count().where("count > 1").count() == 0
