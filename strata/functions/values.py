@@ -41,6 +41,22 @@ def text_to_double(c: str | Column) -> Column:
     )
 
 
+def json_number_text(c: str | Column) -> Column:
+    """JSON number text in plain decimal form.
+
+    Spark's JSON reader renders numbers of 1e7 and above in exponent form
+    (``1.23456789E7``); those are written back as plain decimals with at least one
+    fractional digit (``12345678.9``, ``10000000.0``). Other text is unchanged; a
+    JSON string spelled in that exponent form cannot be told apart once parsed and
+    is rewritten the same way.
+    """
+    t = col(c)
+    exponent = t.rlike(r"^-?[0-9]+(\.[0-9]+)?E[0-9]+$")
+    digits = t.try_cast("decimal(38,10)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(digits, r"0+$", ""), r"\.$", ".0")
+    return F.when(exponent & digits.isNotNull(), plain).otherwise(t)
+
+
 def plain_decimal_to_double(c: str | Column) -> Column:
     """Parse text holding a plain decimal number without exponent; other text gives null."""
     t = strip_ws(c)

@@ -143,3 +143,11 @@ def test_json_reader_infers_sorted_columns(spark, scratch):
     df = read_json(spark, path)
     assert df.columns == ["a", "b"] and dict(df.dtypes)["b"] == "bigint"
     assert df.where(F.col("b").isNull()).count() == 1
+
+
+def test_large_json_numbers_keep_their_written_form(spark):
+    # Made-up page with salaries large enough for exponent rendering.
+    body = '{"data": [{"employeeId": 1, "salary": 12345678.9}, {"employeeId": 2, "salary": 10000000.0}, {"employeeId": 3, "salary": 85000.5}, {"employeeId": 4, "salary": "1.5E7"}]}'
+    df = spark.createDataFrame([(1, 200, body)], "response_id bigint, status_code int, body string")
+    got = [r["salary_text"] for r in api.flatten_payload(df).orderBy("position").collect()]
+    assert got[:3] == ["12345678.9", "10000000.0", "85000.5"]
