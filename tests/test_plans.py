@@ -53,3 +53,17 @@ def test_filters_reach_the_scan(spark, data_root):
     plan = _plan(jobs.training_coverage(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "completion_date" in line]
     assert scans and "completion_date" in scans[0].split("PushedFilters:")[1].split("]")[0]
+
+
+def test_silver_windows_never_span_a_whole_department_of_rows(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    run = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    silver = medallion.silver_stage(
+        medallion.bronze_stage(spark.read.parquet(f"{d}/hr_employees.parquet"), run),
+        spark.read.parquet(f"{d}/departments.parquet"),
+    )
+    windows = [line for line in _plan(silver).splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        # Row-level windows are split by value bucket; department-wide ones read per-bucket totals.
+        assert "_b#" in line or "_bd#" in line, line
