@@ -79,14 +79,17 @@ def _with_components(postings: DataFrame, components: DataFrame) -> DataFrame:
     return postings.join(components, F.col("id") == F.col("node"), "left").select("id", "tokens", F.coalesce("component", "id").alias("component"))
 
 
-def _leader_pairs(postings: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Each set with a few sets of other components that lead its posting lists in this turn: ``a, b``."""
+def _leader_pairs(postings: DataFrame, classes: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """Each set with the most similar of the sets that lead its posting lists in this turn, by signature: ``a, b``."""
     lists = _with_components(postings, components).select("id", "component", F.explode("tokens").alias("token"))
     order = [F.min(F.struct(F.xxhash64("id", F.lit(turn * LEADERS + k)), "id", "component")) for k in range(LEADERS)]
     leaders = lists.groupBy("token").agg(F.array_distinct(F.array(*order)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     pairs = lists.join(leaders.select("token", "leaders"), "token").select("id", "component", F.explode("leaders").alias("leader")).where("component <> leader.component").select("id", F.col("leader.id").alias("leader"))
-    hits = pairs.groupBy("id", "leader").agg(F.count("*").alias("n"))
-    best = hits.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "leader")), asc=False).alias("best"))
+    ends = [classes.select(F.col("id").alias(name), F.col("signature").alias(f"of_{name}")) for name in ("id", "leader")]
+    signed = pairs.distinct().join(ends[0], "id").join(ends[1], "leader")
+    agree = F.size(F.filter(F.zip_with("of_id", "of_leader", lambda x, y: x == y), lambda same: same))
+    near = signed.select("id", "leader", agree.alias("agree")).where(F.col("agree") >= AGREE)
+    best = near.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("agree", "leader")), asc=False).alias("best"))
     return best.select(F.col("id").alias("a"), F.explode(F.slice("best", 1, LEADERS)["leader"]).alias("b"))
 
 
@@ -223,7 +226,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text:
     components = spark.createDataFrame([], "node long, component long")
     for turn in range(TURNS + 1):
         if turn < TURNS:
-            links = _links(_leader_pairs(postings, components, turn), texts, words, percent)
+            links = _links(_leader_pairs(postings, classes, components, turn), texts, words, percent)
         else:
             cells = connected_components(_open_cells(postings, classes, components), run_dir, "cells")
             links = _open_links(cells, components, texts, words, percent)
