@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm import minhash
+from strata.llm import exact_dedup, minhash, mixing
 from strata.session import new_run_dir
 
 
@@ -15,3 +15,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by two-word shingles at a similarity of 0.8."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"), new_run_dir(spark, "near-duplicates"), words=2)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal texts over all documents, found through a digest index that starts empty."""
+    path = new_run_dir(spark, "digest-index")
+    index = exact_dedup.DigestIndex(spark, path, "digests_" + path.rpartition("-")[2])
+    return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"), index)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is taken so that sources come to weights 5, 2, 1 in turn."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"), new_run_dir(spark, "source-mix"))
