@@ -3,7 +3,8 @@
 A source's target divided by its size is how often each of its documents should be taken. The whole part is taken
 for certain. The fractions are rounded together: two documents at a time exchange words until one of them is taken
 wholly or not at all, in a random direction that keeps each document's expected share. A source's sum of words never
-changes on the way, so it misses its target by at most half of its last document.
+changes on the way, so it misses its target by at most half of its last document. Where that one is long, what it leaves
+over is spread over the source's short documents and rounded once more.
 
 The exchanges form a reduction tree. Each level deals the open documents to groups of about ``FAN_IN``, folds each
 group to one open document, and passes that on. Random numbers come from the document's id and a seed, so reruns
@@ -21,6 +22,8 @@ from pyspark.sql.window import Window
 FAN_IN = 64
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
+#: A document is short if what its source misses is this many times its size.
+SHORT = 8
 
 
 def word_count(text: Column) -> Column:
@@ -83,7 +86,7 @@ def _fold(items: Column, seed: int) -> Column:
     return F.aggregate(F.slice(items, F.lit(2), F.size(items)), F.slice(items, 1, 1), step)
 
 
-def rounded_copies(parts: DataFrame, run_dir: str, seed: int = 0, fan_in: int = FAN_IN) -> DataFrame:
+def rounded_parts(parts: DataFrame, run_dir: str, seed: int = 0, fan_in: int = FAN_IN) -> DataFrame:
     """Round fractional documents: ``source, id, size, part`` (0 < part < size, in words) in, ``id, extra`` out (0 or 1)."""
     spark = parts.sparkSession
     levels = []
@@ -108,6 +111,10 @@ def rounded_copies(parts: DataFrame, run_dir: str, seed: int = 0, fan_in: int =
     return result
 
 
+def _once(extra: DataFrame) -> DataFrame:
+    return extra.groupBy("id").agg(F.max("extra").alias("extra"))
+
+
 def mix_sources(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = WEIGHTS, most: float = MOST_COPIES, seed: int = 0) -> DataFrame:
     """How often to take each document so that the sources' words come to their targets.
 
@@ -122,8 +129,19 @@ def mix_sources(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text_col:
     targets = spark.read.parquet(f"{run_dir}/targets").withColumnRenamed("source", "of")
     rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     rated = rated.withColumn("whole", F.floor(F.col("rate") + 1e-9)).withColumn("part", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole")) * F.col("size"))
-    open_parts = rated.where((F.col("size") > 0) & (F.col("part") > 1e-9 * F.col("size")) & F.col("id").isNotNull())
-    extra = rounded_copies(open_parts.select("source", "id", F.col("size").cast("double").alias("size"), "part"), run_dir, seed)
+    open_parts = rated.where((F.col("part") > 1e-9 * F.col("size")) & F.col("id").isNotNull())
+    extra = rounded_parts(open_parts.select("source", "id", F.col("size").cast("double").alias("size"), "part"), f"{run_dir}/first", seed)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("long")
-    mixed = rated.join(extra.groupBy("id").agg(F.max("extra").alias("extra")), "id", "left").withColumn("copies", copies)
+    columns = ["id", "source", "size", "source_size", "target", "copies"]
+    rated.join(_once(extra), "id", "left").withColumn("copies", copies).select(columns).write.parquet(f"{run_dir}/copies")
+    first = spark.read.parquet(f"{run_dir}/copies")
+
+    misses = first.groupBy(F.col("source").alias("of")).agg((F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("miss"))
+    change = F.signum("miss").cast("long")
+    room = (F.col("size") > 0) & (SHORT * F.col("size") <= F.abs("miss")) & (F.col("copies") + change).between(0, most) & F.col("id").isNotNull()
+    short = first.join(misses, F.col("source").eqNullSafe(F.col("of"))).where(room).drop("of")
+    spread = short.groupBy(F.col("source").alias("of")).agg((F.abs(F.max("miss")) / F.sum("size")).alias("share"))
+    parts = short.join(spread, F.col("source").eqNullSafe(F.col("of"))).select("source", "id", F.col("size").cast("double").alias("size"), (F.least(F.lit(1.0), "share") * F.col("size")).alias("part"))
+    more = _once(rounded_parts(parts, f"{run_dir}/second", seed + 1)).join(short.select("id", change.alias("change")).distinct(), "id")
+    mixed = first.join(more, "id", "left").withColumn("copies", F.col("copies") + F.coalesce(F.col("extra") * F.col("change"), F.lit(0)))
     return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
