@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, minhash, mixing
+from strata.llm import exact_dedup, minhash, mixing, pieces, quality
 from strata.session import new_run_dir
 
 
+#: Documents with a lower score than this are rejected.
+LEAST_QUALITY = 0.3
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -27,3 +34,21 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken so that sources come to weights 5, 2, 1 in turn."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"), new_run_dir(spark, "source-mix"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, by a classifier that has not seen the labels of held-out rows."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.train(docs, _table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), quality.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def piece_vocabulary(model_file: str | None = None) -> pieces.Vocabulary:
+    """The SentencePiece model in ``model_file``, by default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names."""
+    return pieces.Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of each document, decoded again as a check."""
+    return pieces.encode(_table(spark, data_dir, "documents"), piece_vocabulary())
