@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, minhash, mixing, pieces, quality
+from strata.llm import exact_dedup, licenses, minhash, mixing, pieces, quality, repeats, vectors, warc, webtext
 from strata.session import new_run_dir
 
 
@@ -52,3 +52,31 @@ def piece_vocabulary(model_file: str | None = None) -> pieces.Vocabulary:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of each document, decoded again as a check."""
     return pieces.encode(_table(spark, data_dir, "documents"), piece_vocabulary())
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page without its site's template."""
+    return webtext.page_texts(_table(spark, data_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of at least 0.93."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"), new_run_dir(spark, "similar-vectors"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.license_passages(_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written as WARC records and read back."""
+    run_dir = new_run_dir(spark, "page-archives")
+    warc.write_warc(_table(spark, data_dir, "pages"), f"{run_dir}/archives")
+    records = warc.read_warc(spark, f"{run_dir}/archives", run_dir)
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "sound")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also start earlier."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), new_run_dir(spark, "repeated-passages")).drop("kept")

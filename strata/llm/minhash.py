@@ -27,7 +27,7 @@ from strata.llm.textbytes import mix, shingle_set, text_slices, word_hashes
 COORDINATES = 48
 AGREE = 27
 #: Leaders that a document is compared with in each turn, and turns before the open pairs are counted.
-LEADERS = 4
+LEADERS = 2
 TURNS = 2
 #: Members of one posting list or hub, and bytes of text of one cell, that make a block.
 BLOCK = 2048
