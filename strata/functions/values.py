@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,20 +43,20 @@ def text_to_double(c: str | Column) -> Column:
     )
 
 
-def json_number_text(c: str | Column) -> Column:
-    """JSON number text in plain decimal form.
+def json_value_text(value: str | Column) -> Column:
+    """Text of a JSON value held as a variant: a string as it is, a number as a plain decimal.
 
-    Spark's JSON reader renders numbers of 1e7 and above in exponent form
-    (``1.23456789E7``); those are written back as plain decimals with at least one
-    fractional digit (``12345678.9``, ``10000000.0``). Other text is unchanged; a
-    JSON string spelled in that exponent form cannot be told apart once parsed and
-    is rewritten the same way.
+    Trailing zeros after a number's point are written as one at most. Numbers in exponent form stay in that form.
     """
-    t = col(c)
-    exponent = t.rlike(r"^-?[0-9]+(\.[0-9]+)?E[0-9]+$")
-    digits = t.try_cast("decimal(38,10)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(digits, r"0+$", ""), r"\.$", ".0")
-    return F.when(exponent & digits.isNotNull(), plain).otherwise(t)
+    text = F.try_variant_get(col(value), "$", "string")
+    return F.when(F.schema_of_variant(col(value)).rlike(r",0\)$"), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
+def json_value_double(value: str | Column, parse_text: Callable[[Column], Column]) -> Column:
+    """A JSON value held as a variant as a double: numbers as they are, strings through ``parse_text``."""
+    is_text = F.schema_of_variant(col(value)) == "STRING"
+    text = F.try_variant_get(col(value), "$", "string")
+    return F.when(is_text, parse_text(text)).otherwise(F.try_variant_get(col(value), "$", "double"))
 
 
 def plain_decimal_to_double(c: str | Column) -> Column:

@@ -186,16 +186,15 @@ def standardize_keys(
 
 
 def redact_text(df: DataFrame, column: str, output: str, count_column: str) -> DataFrame:
-    """Replace e-mail addresses, CPF numbers and phone numbers; count the replacements."""
+    """Replace e-mail addresses, CPF numbers and phone numbers from left to right; count the replacements."""
     c = F.col(column)
-    no_email = F.regexp_replace(c, tx.EMAIL_PATTERN, "[EMAIL]")
-    no_cpf = F.regexp_replace(no_email, tx.CPF_PATTERN, "[CPF]")
-    no_phone = F.regexp_replace(no_cpf, tx.PHONE_PATTERN, "[PHONE]")
-    found = (
-        F.regexp_count(c, F.lit(tx.EMAIL_PATTERN))
-        + F.regexp_count(no_email, F.lit(tx.CPF_PATTERN))
-        + F.regexp_count(no_cpf, F.lit(tx.PHONE_PATTERN))
-    )
-    return df.withColumns(
-        {output: no_phone, count_column: F.coalesce(found, F.lit(0)).cast("int")}
-    )
+    kinds = {"[EMAIL]": tx.EMAIL_PATTERN, "[CPF]": tx.CPF_PATTERN, "[PHONE]": tx.PHONE_PATTERN}
+    either = "|".join(f"(?:{p})" for p in kinds.values())
+    found = F.regexp_extract_all(c, F.lit(either), F.lit(0))
+
+    def label(match: Column) -> Column:
+        return F.coalesce(*[F.when(match.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in kinds.items()])
+
+    # One more part of plain text than matches: the last one gets no label.
+    pieces = F.zip_with(F.split(c, either, -1), F.transform(found, label), lambda text, name: F.concat(text, F.coalesce(name, F.lit(""))))
+    return df.withColumns({output: F.array_join(pieces, ""), count_column: F.coalesce(F.size(F.when(c.isNotNull(), found)), F.lit(0)).cast("int")})

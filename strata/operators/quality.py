@@ -249,22 +249,15 @@ def validate(
     occurs more than once. Of a group of exact copies one row is accepted when it
     fails nothing else and the other copies are quarantined; rows sharing a key
     but differing elsewhere are all quarantined. Quarantined rows carry
-    ``failed_rules``. Copy and key counts come from stacked partial aggregates
-    joined back on the key, so a hot group of copies never lands in one task:
-    when every row of a key is the same, the first of them is the key's least
-    row id; when they differ, all are quarantined anyway.
+    ``failed_rules``. Copies are counted per distinct row and numbered again from
+    that count, so the split depends on the rows alone, not on how they are
+    partitioned, and a hot group of copies never lands in one task.
     """
     cols = df.columns
-    rows = df.withColumn("_row_id", F.monotonically_increasing_id())
-    # Copies collapse in a partial aggregate over all columns; the key aggregate
-    # then knows how many distinct rows share each key and which row came first.
-    copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"), F.min("_row_id").alias("_first"))
-    keys = copies.groupBy(*unique).agg(
-        F.sum("_copies").alias("_occurrences"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.min("_first").alias("_first_id"),
-    )
-    flagged = null_safe_join(rows, keys, list(unique), "left")
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = copies.groupBy(*unique).agg(F.sum("_copies").alias("_occurrences"), F.count(F.lit(1)).alias("_distinct"))
+    flagged = null_safe_join(copies, keys, list(unique), "left")
+    flagged = flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
 
     unique_name = ",".join(unique)
     checks: list[tuple[str, str, Column]] = []
@@ -282,7 +275,7 @@ def validate(
         F.when(F.col(f"_f{i}"), F.lit(f"{rule}:{c}")) for i, (rule, c, _) in enumerate(checks[:-1])
     ]
     key_conflict = F.col("_distinct") > 1
-    later_copy = F.col("_row_id") != F.col("_first_id")
+    later_copy = F.col("_copy") > 1
     labels.append(F.when(key_conflict | later_copy, F.lit(f"unique:{unique_name}")))
     flagged = flagged.withColumn("failed_rules", F.filter(F.array(*labels), lambda x: x.isNotNull()))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.values import json_number_text, salary_band, text_to_double, utc_date
+from strata.functions.values import json_value_double, json_value_text, salary_band, text_to_double, utc_date
 from strata.operators import cleaning, enrich, history, metrics, quality
 from strata.operators.layout import zorder
 from strata.plans import medallion, models, tables, workforce
@@ -152,8 +152,8 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.select(
         "response_id",
         F.col("position").cast("int").alias("position"),
-        json_number_text("e.salary").alias("salary_text"),
-        text_to_double(F.col("e.salary")).alias("salary"),
+        json_value_text("e.salary").alias("salary_text"),
+        json_value_double("e.salary", text_to_double).alias("salary"),
     )
 
 

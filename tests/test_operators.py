@@ -193,25 +193,37 @@ def test_stage_counter_counts_while_writing(spark, scratch):
     assert counter.counts() == {"x": 10}
 
 
-def test_validation_reports_every_failure(spark):
-    # Made-up batch: a negative salary, a repeated id with a null department and a score out of range.
-    rows = [
-        (1001, "Engineering", -5000.0, "2020-01-15", True, 4.2, 1),
-        (1001, None, 72000.0, "2020-01-15", True, 6.0, 1),
-        (1003, "Finance", 91000.0, "2021-03-20", True, 4.5, 2),
-        (1003, "Finance", 91000.0, "2021-03-20", True, 4.5, 2),
-    ]
-    df = spark.createDataFrame(rows, "employee_id int, department string, salary double, hire_date string, is_active boolean, score double, updated_at int")
-    result = quality.validate(
-        df, ["employee_id", "department", "salary", "hire_date", "is_active"], [("salary", 0.0, None), ("score", 0.0, 5.0)], ["employee_id", "updated_at"]
-    )
+@pytest.mark.parametrize("form", ["as built", "repartitioned", "read from files"])
+def test_validation_keeps_one_of_each_valid_row(spark, scratch, form):
+    # Invented stock batch: 40 good rows with 1 to 3 copies each, one key with two versions, one gap, one low value.
+    good = [(f"sku{k}", k % 7, float(k)) for k in range(40) for _ in range(1 + k % 3)]
+    bad = [("twice", 1, 2.0), ("twice", 2, 2.0), ("gap", None, 3.0), ("low", 1, -0.5)]
+    df = spark.createDataFrame(good + bad, "sku string, shelf int, weight double")
+    if form == "repartitioned":
+        df = df.repartition(8)
+    if form == "read from files":
+        df.repartition(5).write.parquet(f"{scratch}/stock")
+        df = spark.read.parquet(f"{scratch}/stock")
+    result = quality.validate(df, ["shelf"], [("weight", 0.0, None)], ["sku"])
+    assert sorted(r["sku"] for r in result.accepted.select("sku").collect()) == sorted(f"sku{k}" for k in range(40))
+    reasons = {(r["sku"], tuple(r["failed_rules"])) for r in result.quarantined.collect()}
+    assert {x for x in reasons if not x[0].startswith("sku")} == {("twice", ("unique:sku",)), ("gap", ("not_null:shelf",)), ("low", ("range:weight",))}
+    assert result.quarantined.count() == len(good) + len(bad) - 40
     report = {(r["rule"], r["column_name"]): r["violations"] for r in result.report.collect()}
-    assert report[("not_null", "department")] == 1
-    assert report[("range", "salary")] == 1
-    assert report[("range", "score")] == 1
-    assert report[("unique", "employee_id,updated_at")] == 4
-    assert result.accepted.count() == 1
-    assert result.quarantined.count() == 3
+    assert report == {("not_null", "shelf"): 1, ("range", "weight"): 1, ("unique", "sku"): 2 + sum(1 + k % 3 for k in range(40) if k % 3)}
+
+
+def test_median_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(None, 2.0), (float("nan"), 4.0)], "a double, b double")
+    got = {r["column_name"]: (r["values"], r["median"]) for r in metrics.approx_medians(df, ["a", "b"]).collect()}
+    assert got == {"a": (0, None), "b": (2, 2.0)}
+
+
+def test_redaction_goes_left_to_right(spark):
+    # Invented contact details.
+    df = spark.createDataFrame([("+55 (11) 91234-5678.ana@x.com",), ("a@b.co, 123.456.789-00!",), ("none",), (None,)], "t string")
+    got = [(r["o"], r["n"]) for r in cleaning.redact_text(df, "t", "o", "n").collect()]
+    assert got == [("[PHONE][EMAIL]", 2), ("[EMAIL], [CPF]!", 2), ("none", 0), (None, 0)]
 
 
 def test_null_and_range_reports(spark):
@@ -236,19 +248,14 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert dict((r["employee_id"], r["name"]) for r in first.collect()) == {1: "new", 2: "x"}
 
 
-def test_feature_transform_falls_back_to_overall_median(spark):
+def test_feature_transform_fills_from_the_department_or_overall(spark):
     from strata.plans.jobs import employee_features
 
-    # Made-up employees: padded, lower- and upper-case labels; one alone in its department with no salary.
-    rows = [
-        (1001, "  Engineering ", 85000.0, "2020-01-15", 4.2),
-        (1002, "hr", None, "2019-06-01", 3.8),
-        (1003, "FINANCE", 91000.0, "2021-03-20", None),
-    ]
+    # Invented rows: a department with three salaries and a gap, and one whose only salary is missing.
+    rows = [(k, " night  shift", pay, "2015-01-01", 3.0) for k, pay in enumerate([30000.0, 40000.0, 70000.0, None])]
+    rows.append((9, "LOADING dock", None, "2030-05-05", None))
     df = spark.createDataFrame(rows, "employee_id int, department string, salary double, hire_date string, score double")
     out = {r["employee_id"]: r for r in employee_features(df).collect()}
-    assert [out[i]["department"] for i in (1001, 1002, 1003)] == ["Engineering", "Hr", "Finance"]
-    assert out[1002]["salary"] == 88000.0
-    assert out[1003]["score"] == 0.0
-    assert all(r["tenure_years"] >= 0 for r in out.values())
-    assert {r["salary_band"] for r in out.values()} <= {"Junior", "Mid", "Senior", "Staff", "Principal"}
+    assert (out[3]["department"], out[3]["salary"]) == ("Night Shift", 40000.0)
+    assert (out[9]["department"], out[9]["salary"], out[9]["score"]) == ("Loading Dock", 40000.0, 0.0)
+    assert out[9]["tenure_years"] == 0 and 9.9 < out[0]["tenure_years"] < 10.1

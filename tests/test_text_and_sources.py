@@ -150,4 +150,6 @@ def test_large_json_numbers_keep_their_written_form(spark):
     body = '{"data": [{"employeeId": 1, "salary": 12345678.9}, {"employeeId": 2, "salary": 10000000.0}, {"employeeId": 3, "salary": 85000.5}, {"employeeId": 4, "salary": "1.5E7"}]}'
     df = spark.createDataFrame([(1, 200, body)], "response_id bigint, status_code int, body string")
     got = [r["salary_text"] for r in api.flatten_payload(df).orderBy("position").collect()]
-    assert got[:3] == ["12345678.9", "10000000.0", "85000.5"]
+    assert got == ["12345678.9", "10000000.0", "85000.5", "1.5E7"]
+    pages = api.parse_pages(df)
+    assert [r["salary"] for r in api.typed_employees(pages).orderBy("position").collect()] == [12345678.9, 10000000.0, 85000.5, None]
