@@ -3,8 +3,9 @@
 Suffixes are put into buckets by their first bytes, and buckets are refined by the identifiers of later offsets: the
 identifier of a string is made from those of its two halves, over and over. To keep most suffixes out of the shuffle,
 buckets are first compared at few places. Every string of ``LENGTH`` bytes is represented by the bucket with the
-smallest identifier among the shorter ones inside it; equal strings have the same representative. Only strings whose
-representative occurs again are refined to full length and compared.
+smallest identifier among the shorter ones inside it; equal strings have the same representative. Neighbouring strings
+with one representative are a run. Equal runs are settled as a whole by their first one. Only the first runs whose
+representative also occurs in another run are refined to single strings and compared.
 """
 
 from __future__ import annotations
@@ -59,17 +60,20 @@ def _texts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray
 def _marks(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks, froms, counts = [], [], [], []
+            ids, marks, froms, counts, covers = [], [], [], [], []
             for row, data in _texts(batch, length):
-                short = bucket_ids(data, length // 2)
+                short, names = bucket_ids(data, length // 2), bucket_ids(data, length)
                 places = representatives(short, length - length // 2 + 1)
                 heads = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
                 ids.append(np.full(len(heads), batch.column(0)[row].as_py()))
                 marks.append(short[places[heads]].view(np.int64))
                 froms.append(heads)
-                counts.append(np.diff(np.append(heads, len(places))))
+                sizes = np.diff(np.append(heads, len(places)))
+                counts.append(sizes)
+                # The first and the last string of a run overlap, so together they hold all of its bytes.
+                covers.append(mix(names[heads] * _STEP + names[heads + sizes - 1] + sizes.astype(np.uint64)).view(np.int64))
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(marks)), pa.array(np.concatenate(froms).astype(np.int32)), pa.array(np.concatenate(counts).astype(np.int16))], names=["id", "mark", "start", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(marks)), pa.array(np.concatenate(froms).astype(np.int32)), pa.array(np.concatenate(counts).astype(np.int16)), pa.array(np.concatenate(covers))], names=["id", "mark", "start", "n", "cover"])
 
     return run
 
@@ -90,12 +94,15 @@ def _cut(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, starts, copy in zip(*(batch.column(k) for k in range(4))):
+            for key, text, later, copy in zip(*(batch.column(k) for k in range(4))):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 gone = np.zeros(len(data) + 1, np.int64)
-                starts = np.arange(len(data) - length + 1) if copy.as_py() and len(data) >= length else np.array(starts.as_py() or [], np.int64)
-                np.add.at(gone, starts, 1)
-                np.add.at(gone, starts + length, -1)
+                if copy.as_py() and len(data) >= length:
+                    gone[0] = 1
+                elif later.is_valid:
+                    starts, sizes = (later.values.field(c).to_numpy().astype(np.int64) for c in ("start", "n"))
+                    np.add.at(gone, starts, 1)
+                    np.add.at(gone, starts + sizes - 1 + length, -1)
                 gone = np.cumsum(gone[:-1]) > 0
                 left = data[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -121,15 +128,20 @@ def remove_repeats(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text:
     first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     named.join(first, "digest").where("id <> first").select("id", F.lit(True).alias("copy")).write.parquet(f"{run_dir}/copies")
     copies = spark.read.parquet(f"{run_dir}/copies")
-    marks = whole.join(copies, "id", "left_anti").mapInArrow(_marks(length), "id long, mark long, start int, n short")
+    marks = whole.join(copies, "id", "left_anti").mapInArrow(_marks(length), "id long, mark long, start int, n short, cover long")
     marks.write.parquet(f"{run_dir}/marks")
     marks = spark.read.parquet(f"{run_dir}/marks")
-    shared = marks.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark")
-    runs = marks.join(shared, "mark").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    run = ["mark", "cover", "n"]
+    marks.groupBy(run).agg(F.min(F.struct("id", "start")).alias("origin"), F.count("*").alias("times")).write.parquet(f"{run_dir}/runs")
+    first_runs = spark.read.parquet(f"{run_dir}/runs")
+    again = marks.join(first_runs.where("times > 1"), run).where(F.struct("id", "start") != F.col("origin")).select("id", "start", F.col("n").cast("int").alias("n"))
+    shared = first_runs.groupBy("mark").agg(F.count("*").alias("kinds")).where("kinds > 1").select("mark")
+    runs = first_runs.join(shared, "mark").select("origin.*", "n").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     strings = whole.join(runs, "id").select("id", "text", "runs").mapInArrow(_strings(length), "id long, start int, name long")
     strings.write.parquet(f"{run_dir}/strings")
     strings = spark.read.parquet(f"{run_dir}/strings")
     origin = strings.groupBy("name").agg(F.min(F.struct("id", "start")).alias("origin"), F.count("*").alias("times")).where("times > 1").select("name", "origin")
-    later = strings.join(origin, "name").where(F.struct("id", "start") != F.col("origin")).groupBy("id").agg(F.collect_list("start").alias("starts"))
-    ready = whole.join(later, "id", "left").join(copies, "id", "left").select("id", "text", "starts", F.coalesce("copy", F.lit(False)).alias("copy"))
+    single = strings.join(origin, "name").where(F.struct("id", "start") != F.col("origin")).select("id", "start", F.lit(1).alias("n"))
+    later = again.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("later"))
+    ready = whole.join(later, "id", "left").join(copies, "id", "left").select("id", "text", "later", F.coalesce("copy", F.lit(False)).alias("copy"))
     return ready.mapInArrow(_cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)
