@@ -38,7 +38,9 @@ class DigestIndex:
     def add(self, heads: DataFrame) -> None:
         """Append the digests of ``heads (digest, keep_id)`` that the index lacks; each digest must come once."""
         fresh = heads.join(self.read().hint("merge"), "digest", "left_anti")
-        fresh.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(self.name)
+        # By bucket number, so that a bucket gets one file whatever the number of tasks.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        fresh.select("digest", "keep_id").repartition(self.buckets, bucket).write.insertInto(self.name)
 
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text: Column | str = "text") -> DataFrame:
