@@ -16,14 +16,22 @@ DELIVERY_COLUMNS = ("landed_file", "landed_at")
 
 
 def latest_per_key(
-    df: DataFrame, key: str = "employee_id", order: Sequence[str] = VERSION_ORDER
+    df: DataFrame,
+    key: str = "employee_id",
+    order: Sequence[str] = VERSION_ORDER,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the row greatest by ``order`` (then by its other values).
 
+    ``columns`` names what is needed besides the key and the order; nothing else
+    is read, and rows tied on the whole order are told apart by these alone.
+
     Computed as ``max(struct(order..., rest...))`` per key, an aggregate with a
     map-side partial step, so copies and long histories of one key are reduced
     before the shuffle and never gathered whole into one task.
     """
+    if columns is not None:
+        df = df.select(key, *order, *columns)
     rest = [c for c in df.columns if c != key and c not in order]
     picked = df.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
@@ -34,16 +42,21 @@ def current_with_hire_date(
     key: str = "employee_id",
     order: Sequence[str] = ("updated_at", "landed_at", "landed_file"),
     hire_date: str = "hire_date",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Current record per key plus ``first_hire_date``, the earliest parsable hire date of any version."""
-    rest = [c for c in df.columns if c != key and c not in order]
+    """Current record per key plus ``first_hire_date``, the earliest parsable hire date of any version.
+
+    ``columns`` limits what is read as in :func:`latest_per_key`.
+    """
+    kept = df.columns if columns is None else [key, *order, *columns]
+    rest = [c for c in kept if c != key and c not in order]
     picked = df.groupBy(key).agg(
         F.max(F.struct(*order, *rest)).alias("_latest"),
         F.min(parse_date_text(hire_date)).alias("first_hire_date"),
     )
     return picked.select(
         key, *[F.col(f"_latest.{c}").alias(c) for c in [*order, *rest]], "first_hire_date"
-    ).select(*df.columns, "first_hire_date")
+    ).select(*kept, "first_hire_date")
 
 
 def upsert_latest(

@@ -395,19 +395,24 @@ def attrition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of leaving, trained on four in five employees; every employee scored."""
     store = _store(spark, "attrition")
     model_path = f"{store.roots['gold']}/models/attrition"
-    scored = models.attrition_risk(_attrition_features(spark, data_dir), model_path)
+    store.write(_attrition_features(spark, data_dir), "silver", "attrition_features")
+    scored = models.attrition_risk(store.read(spark, "silver", "attrition_features"), model_path)
     store.write(scored, "gold", "attrition_risk")
     return store.read(spark, "gold", "attrition_risk")
 
 
 def promotion_readiness_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic model of a promotion-sized raise from pay history, reviews and training."""
+    """Each employee's chance of a promotion-sized raise within a year, from pay history, reviews and training.
+
+    The model learns from what was known a year before the latest record and the raises that followed.
+    """
     store = _store(spark, "promotion")
-    features = models.promotion_features(
-        _employees(spark, data_dir), load_table(spark, data_dir, REVIEWS), load_table(spark, data_dir, TRAININGS)
-    )
-    scored = models.promotion_readiness(features, f"{store.roots['gold']}/models/promotion")
-    store.write(scored, "gold", "promotion_readiness")
+    sources = _employees(spark, data_dir), load_table(spark, data_dir, REVIEWS), load_table(spark, data_dir, TRAININGS)
+    now = sources[0].agg(F.max("updated_at")).first()[0]
+    store.write(models.promotion_training_rows(*sources, now - dt.timedelta(days=365)), "silver", "promotion_history")
+    store.write(models.promotion_features(*sources, now), "silver", "promotion_features")
+    past, current = (store.read(spark, "silver", name) for name in ("promotion_history", "promotion_features"))
+    store.write(models.promotion_readiness(past, current, f"{store.roots['gold']}/models/promotion"), "gold", "promotion_readiness")
     return store.read(spark, "gold", "promotion_readiness")
 
 

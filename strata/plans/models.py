@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.values import present
-from strata.operators.history import DELIVERY_COLUMNS, latest_per_key
+from strata.operators.history import latest_per_key
 
 
 def classifier_pipeline(numeric: Sequence[str], category: str | None, label: str) -> Pipeline:
@@ -52,10 +53,14 @@ def train_and_score(
     holdout_mod: int = 5,
     model_path: str | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on keys not divisible by ``holdout_mod`` and score every row with P(label)."""
+    """Fit on keys not divisible by ``holdout_mod`` and score every row with P(label).
+
+    Numbers that no training row has are left out of the model.
+    """
     prepared = _prepare(features, numeric, category, label)
     train = prepared.where(F.col(key) % holdout_mod != 0)
-    model = classifier_pipeline(numeric, category, label).fit(train)
+    known = train.agg(*[F.count(present(c)).alias(c) for c in numeric]).first()
+    model = classifier_pipeline([c for c in numeric if known[c]], category, label).fit(train)
     if model_path:
         # Score with the stored model: it is what later runs reuse, and a loaded model
         # carries no training summary (which holds a session reference that cannot be
@@ -79,51 +84,73 @@ def attrition_risk(features: DataFrame, model_path: str | None = None) -> DataFr
     return scored.select("employee_id", "risk", "left_company")
 
 
-def promotion_features(hr: DataFrame, reviews: DataFrame, trainings: DataFrame, raise_pct: float = 10.0) -> DataFrame:
-    """Per employee: pay history, reviews and training, with ``promoted`` as the label.
+RAISE_PCT = 10.0
 
-    A promotion is a version whose salary rose at least ``raise_pct`` percent over
-    the previous distinct version of the same employee. Versions collapse copies
-    and redeliveries first, so the per-employee window sees only true changes.
-    """
-    record = [c for c in hr.columns if c not in DELIVERY_COLUMNS]
-    versions = hr.select(*record).distinct().select("employee_id", "updated_at", present("salary").alias("salary"))
-    w = Window.partitionBy("employee_id").orderBy("updated_at")
-    steps = versions.withColumn("_prev", F.lag("salary").over(w))
-    rose = (F.col("_prev") > 0) & (F.col("salary") >= F.col("_prev") * (1 + raise_pct / 100.0))
-    history = steps.groupBy("employee_id").agg(
+
+def _pay_steps(hr: DataFrame, raise_pct: float) -> DataFrame:
+    """Each employee's distinct pay records by time, with whether pay ``rose`` by a promotion-sized step."""
+    versions = hr.select("employee_id", "updated_at", present("salary").alias("salary")).distinct()
+    before = F.lag("salary").over(Window.partitionBy("employee_id").orderBy("updated_at", "salary"))
+    rose = (before > 0) & (F.col("salary") >= before * (1 + raise_pct / 100.0))
+    return versions.withColumn("rose", F.coalesce(rose, F.lit(False)))
+
+
+def promotion_features(
+    hr: DataFrame, reviews: DataFrame, trainings: DataFrame, as_of: dt.datetime, raise_pct: float = RAISE_PCT
+) -> DataFrame:
+    """Pay history, reviews and training of each employee, from records up to ``as_of`` only."""
+    hr = hr.where(F.col("updated_at") <= F.lit(as_of))
+    history = _pay_steps(hr, raise_pct).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.max(rose.cast("int")).alias("_promoted"),
+        F.count_if("rose").alias("earlier_raises"),
         F.min("salary").alias("first_salary"),
     )
-    cur = latest_per_key(hr).select("employee_id", "department_id", present("salary").alias("salary"), present("score").alias("score"))
-    revs = reviews.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
+    current = latest_per_key(hr, columns=["department_id", "salary", "score"])
+    reviewed = reviews.where(F.col("review_date") <= F.lit(as_of.date())).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg(present("score")).alias("avg_review_score")
     )
-    trains = trainings.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
-        F.count("completion_date").alias("completed_trainings"), F.sum("hours").alias("training_hours")
+    trained = trainings.where(F.col("completion_date") <= F.lit(as_of.date())).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("completed_trainings"), F.sum("hours").alias("training_hours")
     )
-    out = cur.join(history, "employee_id", "left").join(revs, "employee_id", "left").join(trains, "employee_id", "left")
-    return out.select(
+    joined = current.join(history, "employee_id").join(reviewed, "employee_id", "left").join(trained, "employee_id", "left")
+    return joined.select(
         "employee_id",
         "department_id",
-        "salary",
-        "score",
+        present("salary").alias("salary"),
+        present("score").alias("score"),
+        "versions",
+        "earlier_raises",
         "first_salary",
         F.coalesce("review_count", F.lit(0)).alias("review_count"),
         "avg_review_score",
         F.coalesce("completed_trainings", F.lit(0)).alias("completed_trainings"),
         "training_hours",
-        F.coalesce(F.col("_promoted") == 1, F.lit(False)).alias("promoted"),
     )
 
 
-PROMOTION_NUMERIC = ("salary", "score", "first_salary", "review_count", "avg_review_score", "completed_trainings", "training_hours")
+def promoted_after(hr: DataFrame, as_of: dt.datetime, raise_pct: float = RAISE_PCT) -> DataFrame:
+    """Employees whose pay rose by at least ``raise_pct`` percent in a record later than ``as_of``."""
+    later = _pay_steps(hr, raise_pct).where(F.col("rose") & (F.col("updated_at") > F.lit(as_of)))
+    return later.select("employee_id").distinct()
 
 
-def promotion_readiness(features: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Probability per employee of a promotion-sized raise, from pay, reviews and training."""
-    _, scored = train_and_score(
-        features, "employee_id", "promoted", PROMOTION_NUMERIC, "department_id", model_path=model_path
-    )
-    return scored.select("employee_id", F.col("risk").alias("readiness"), "promoted")
+def promotion_training_rows(
+    hr: DataFrame, reviews: DataFrame, trainings: DataFrame, as_of: dt.datetime, raise_pct: float = RAISE_PCT
+) -> DataFrame:
+    """What was known of each employee at ``as_of``, with ``promoted``: whether a promotion-sized raise came later."""
+    promoted = promoted_after(hr, as_of, raise_pct).withColumn("promoted", F.lit(True))
+    known = promotion_features(hr, reviews, trainings, as_of, raise_pct).join(promoted, "employee_id", "left")
+    return known.withColumn("promoted", F.coalesce("promoted", F.lit(False)))
+
+
+PROMOTION_NUMERIC = (
+    "salary", "score", "versions", "earlier_raises", "first_salary", "review_count", "avg_review_score",
+    "completed_trainings", "training_hours",
+)
+
+
+def promotion_readiness(past: DataFrame, current: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Chance of a promotion-sized raise for each row of ``current``, learned from the labelled rows of ``past``."""
+    model, _ = train_and_score(past, "employee_id", "promoted", PROMOTION_NUMERIC, "department_id", model_path=model_path)
+    rows = _prepare(current.withColumn("promoted", F.lit(None)), PROMOTION_NUMERIC, "department_id", "promoted")
+    return model.transform(rows).select("employee_id", vector_to_array("probability")[1].alias("readiness"))

@@ -47,9 +47,9 @@ def _calendar(spark: SparkSession, start: int, stop: int) -> DataFrame:
     return spark.range(start, stop).select(F.col("id").cast("int").alias("m"))
 
 
-def active_current(hr: DataFrame) -> DataFrame:
-    """Current records whose is_active is true."""
-    return latest_per_key(hr).where(F.col("is_active"))
+def active_current(hr: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the current records whose is_active is true."""
+    return latest_per_key(hr, columns=["is_active", *columns]).where(F.col("is_active"))
 
 
 def retention_turnover(spark: SparkSession, hr: DataFrame, first_year: int = FIRST_YEAR, months: int = N_MONTHS) -> DataFrame:
@@ -59,7 +59,7 @@ def retention_turnover(spark: SparkSession, hr: DataFrame, first_year: int = FIR
     stops counting: the later of hire and exit); month totals are cumulated over a
     calendar of ``months`` rows, with everything before the window in bucket -1.
     """
-    emp = current_with_hire_date(hr).where(F.col("first_hire_date").isNotNull())
+    emp = current_with_hire_date(hr, columns=["termination_date"]).where(F.col("first_hire_date").isNotNull())
     hire, exit_ = F.col("first_hire_date"), F.col("termination_date")
     events = emp.select(
         F.explode(
@@ -107,7 +107,7 @@ def headcount_forecast(
     form for the run of months it is counted, so no department-by-month grid is
     built.
     """
-    emp = current_with_hire_date(hr).where(
+    emp = current_with_hire_date(hr, columns=["department_id", "termination_date"]).where(
         F.col("first_hire_date").isNotNull() & F.col("department_id").isNotNull()
     )
     a = _clamp(month_index("first_hire_date", first_year), 0, months)
@@ -146,7 +146,7 @@ def salary_equity(hr: DataFrame) -> DataFrame:
     Medians and percentiles are exact with linear interpolation (value-range
     buckets keep a large department parallel).
     """
-    emp = current_with_hire_date(hr)
+    emp = current_with_hire_date(hr, columns=["is_active", "department_id", "salary"])
     pop = emp.where(
         F.col("is_active")
         & F.col("department_id").isNotNull()
@@ -315,7 +315,7 @@ def turnover_by_department(hr: DataFrame, first_year: int = FIRST_YEAR, last_yea
 
 def payroll_vs_budget(hr: DataFrame, budget_lines: DataFrame, fiscal_year: int = 2024, category: str = "payroll") -> DataFrame:
     """Current annual payroll of active staff against the year's payroll budget, per department."""
-    cur = latest_per_key(hr).where(
+    cur = latest_per_key(hr, columns=["is_active", "department_id", "salary"]).where(
         F.col("is_active") & F.col("department_id").isNotNull() & ~is_missing("salary") & (F.col("salary") > 0)
     )
     pay = cur.groupBy("department_id").agg(F.count(F.lit(1)).alias("employees"), F.sum("salary").alias("payroll"))
@@ -333,7 +333,7 @@ def payroll_vs_budget(hr: DataFrame, budget_lines: DataFrame, fiscal_year: int =
 
 def band_mix(hr: DataFrame) -> DataFrame:
     """Active employees per department and salary band, with each band's share."""
-    banded = active_current(hr).select("department_id", salary_band("salary").alias("salary_band"))
+    banded = active_current(hr, "department_id", "salary").select("department_id", salary_band("salary").alias("salary_band"))
     counts = banded.groupBy("department_id", "salary_band").agg(F.count(F.lit(1)).alias("employees"))
     dept_total = F.sum("employees").over(Window.partitionBy("department_id"))
     return counts.withColumn("share_pct", percent(F.col("employees"), dept_total, 1))
@@ -341,7 +341,7 @@ def band_mix(hr: DataFrame) -> DataFrame:
 
 def review_score_trend(reviews: DataFrame, hr: DataFrame) -> DataFrame:
     """Yearly valid reviews, mean score and high-performer share per department."""
-    dept = latest_per_key(hr).select("employee_id", "department_id")
+    dept = latest_per_key(hr, columns=["department_id"]).select("employee_id", "department_id")
     valid = reviews.where(
         F.col("employee_id").isNotNull() & F.col("review_date").isNotNull() & F.col("score").between(0.0, 5.0)
     )
@@ -366,7 +366,7 @@ def training_coverage(hr: DataFrame, trainings: DataFrame, year: int = 2024) ->
         .distinct()
         .withColumn("_trained", F.lit(True))
     )
-    act = active_current(hr).select("employee_id", "department_id").join(trained, "employee_id", "left")
+    act = active_current(hr, "department_id").select("employee_id", "department_id").join(trained, "employee_id", "left")
     agg = act.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("active_employees"), F.count_if(F.col("_trained").isNotNull()).alias("trained")
     )
@@ -407,7 +407,7 @@ def resolve_department_labels(hr: DataFrame, departments: DataFrame) -> DataFram
 
 def salary_quantiles_approx(hr: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p10, p50 and p90 of active current salaries per department (rank error 1/accuracy)."""
-    pop = active_current(hr).where(~is_missing("salary"))
+    pop = active_current(hr, "department_id", "salary").where(~is_missing("salary"))
     agg = pop.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("employees"),
         F.percentile_approx("salary", [0.1, 0.5, 0.9], accuracy).alias("_q"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -49,6 +50,28 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "salary" not in scan and "hire_date" not in scan and "updated_at" in scan
 
 
+CURRENT_RECORD_COLUMNS = {
+    "retention_turnover": {"hire_date", "termination_date"},
+    "headcount_forecast": {"hire_date", "termination_date", "department_id"},
+    "salary_equity": {"hire_date", "is_active", "department_id", "salary"},
+    "payroll_vs_budget": {"is_active", "department_id", "salary"},
+    "band_mix_by_department": {"is_active", "department_id", "salary"},
+    "review_score_trend": {"department_id"},
+    "training_coverage": {"is_active", "department_id"},
+    "salary_quantiles_approx": {"is_active", "department_id", "salary"},
+}
+
+
+@pytest.mark.parametrize("name", CURRENT_RECORD_COLUMNS)
+def test_current_record_jobs_read_only_what_they_use(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    scans = [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    employee_scans = [columns for columns in scans if "updated_at" in columns]
+    assert employee_scans
+    for columns in employee_scans:
+        assert columns <= CURRENT_RECORD_COLUMNS[name] | {"employee_id", "updated_at", "landed_at", "landed_file"}
+
+
 def test_filters_reach_the_scan(spark, data_root):
     plan = _plan(jobs.training_coverage(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "completion_date" in line]
