@@ -22,13 +22,14 @@ def read_csv(
     schema: T.StructType | str | None = None,
     header: bool = True,
     delimiter: str = ",",
+    multiline: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header line.
 
     Without a schema the types are inferred from the values (one extra pass).
     With a schema the columns are applied by position; a field that does not parse
     as its type becomes null and the rest of the row is kept. White space inside
-    values is kept.
+    values is kept. With ``multiline``, quoted values may hold line breaks; each file is then read by one task.
     """
     reader = spark.read.options(
         header=header,
@@ -37,6 +38,7 @@ def read_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         nanValue="NaN",
+        multiLine=multiline,
     )
     if schema is not None:
         return reader.schema(schema).option("enforceSchema", True).csv(path)
