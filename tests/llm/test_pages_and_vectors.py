@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from strata.llm import vectors, warc, webtext
 
@@ -64,6 +65,19 @@ def test_vector_groups_match_all_pairs(spark, scratch):
         assert got[k]["component_id"] <= k and got[k]["kept"] == (got[k]["component_id"] == k)
 
 
+@pytest.mark.parametrize(("dimensions", "rows"), [(64, 60_000), (64, 10_000_000), (16, 20_000)])
+def test_tables_bring_close_pairs_together_however_many_rows(dimensions, rows):
+    rng = np.random.default_rng(11)
+    one, aside = rng.normal(size=(2, 5000, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.93 * one + (1 - 0.93**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    tables = vectors.choose_tables(one[:2000], rows, 0.93)
+    assert all(2 ** table.shape[1] >= min(rows, 2**dimensions) / 4 for table in tables)
+    met = np.any([((one @ table >= 0) == (other @ table >= 0)).all(axis=1) for table in tables], axis=0)
+    assert met.mean() >= 0.97
+
+
 def test_no_vectors(spark, scratch):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_vectors(frame, f"{scratch}/run").count() == 0
