@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 DICE = 0.8
 
-#: Licence notices and short licences by SPDX identifier, as their authors publish them.
-TEMPLATES: dict[str, tuple[str, ...]] = {
+#: Notices that authors of licences ask for, and main parts of short licences, by SPDX identifier.
+_NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -46,6 +47,52 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
 
+#: What notices call each licence.
+_NAMES: dict[str, tuple[str, ...]] = {
+    "MIT": ("the MIT License", "MIT"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache-2.0"),
+    **{
+        f"{short}-{number}": (f"the GNU {name} General Public License, version {number}", f"the GNU {name} General Public License v{number}", f"the GNU {short} version {number}", f"the GNU {short} v{number}", f"the {short}v{number} license", f"{short}-{number}", *((f"the {short} version {major}", f"the GNU {name} General Public License version {major}", f"the GNU {name} General Public License v{major}", f"the GNU {short} v{major}", f"the {short}v{major} license") if number.endswith(".0") else ()))
+        for short, name, number in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Library", "2.0"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0"))
+        for major in (number[0],)
+    },
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "MPL-2.0"),
+    "ISC": ("the ISC License", "ISC"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "BSD-3-Clause"),
+    "Unlicense": ("the Unlicense",),
+    "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication", "Creative Commons Zero v1.0 Universal"),
+    **{
+        f"CC-{short}-4.0": (f"CC {short} 4.0", f"CC-{short}-4.0", f"a Creative Commons {name} 4.0 International License", f"the Creative Commons {name} 4.0 International License", f"Creative Commons {name} 4.0")
+        for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+    },
+}
+
+
+#: The start of the notice in each file of a program under a GNU licence.
+_GNU = "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version."
+_GNU_ONLY = "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} General Public License version {number} as published by the Free Software Foundation."
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    """Notices, their usual wordings with every name, and the complete texts in ``license_texts``."""
+    found = {name: list(texts) for name, texts in _NOTICES.items()}
+    for name, calls in _NAMES.items():
+        for call in calls:
+            found.setdefault(name, []).append(f"Licensed under {call}")
+        found[name].append(f"SPDX-License-Identifier: {name}")
+    for short, name, work in (("GPL", "", "program"), ("LGPL", "Lesser", "library"), ("LGPL", "Library", "library"), ("AGPL", "Affero", "program")):
+        for licence in (x for x in _NAMES if x.startswith(f"{short}-") and (name == "Library") == (x == "LGPL-2.0")):
+            number = licence.partition("-")[2].removesuffix(".0")
+            found[licence] += [form.format(work=work, name=name, number=number) for form in (_GNU, _GNU_ONLY)]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        found.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    return {name: tuple(dict.fromkeys(texts)) for name, texts in found.items()}
+
+
+#: Notices and complete licences by SPDX identifier.
+TEMPLATES = _templates()
+
 _WORD = re.compile(r"[^\W_]+")
 _RESULT = "id long, license string, dice double, start int, length int"
 

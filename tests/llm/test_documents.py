@@ -7,6 +7,7 @@ import os
 import random
 import re
 import uuid
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -162,6 +163,13 @@ def test_licences_by_line_paragraph_and_text(spark):
     assert {(0, "MIT"), (1, "CC-BY-4.0"), (2, "MIT")} <= found and {k for k, _ in found} <= {0, 1, 2, 6}
 
 
+def test_complete_licences_and_usual_wordings(spark):
+    texts = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    docs = _docs(spark, [*texts.values(), "Licensed under the BSD 2-Clause License"])
+    found = {(r["doc_id"], r["license"]) for r in licenses.license_passages(docs).collect()}
+    assert {*enumerate(texts), (len(texts), "BSD-2-Clause")} <= found
+
+
 def test_shorter_texts_are_one_shingle():
     words = np.arange(1, 4, dtype=np.uint64)
     assert len(shingle_set(words, 5)) == 1 and len(shingle_set(words, 2)) == 2 and not len(shingle_set(words[:0], 2))
