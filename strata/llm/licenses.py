@@ -1,8 +1,8 @@
 """Licence scan: passages of documents compared with licence templates by the Dice coefficient of word bigrams.
 
-Texts are compared in normal form: lower-case letters and digits only, so wrapping, quoting and comment signs do not
-matter. Dice can only reach the threshold when both bigram counts are close, so each passage meets only the templates
-within these size bounds. Passages are the lines of a document, its paragraphs, and the whole text.
+Texts are compared in normal form: letters and digits only, in lower case, so wrapping, quoting and comment signs do not
+matter. A passage may start and end at any word. A template is looked for only in texts that hold enough of its bigrams
+for some passage to reach the threshold, and there only from words where a best passage can start.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,66 +94,109 @@ def _templates() -> dict[str, tuple[str, ...]]:
 #: Notices and complete licences by SPDX identifier.
 TEMPLATES = _templates()
 
+#: In a template of at most this many words, every word with a digit must be in the passage: versions differ by nothing else.
+NOTICE_WORDS = 60
+#: In a template of at most this many words, the same holds for all words but these, which are in notices of any licence.
+SHORT_WORDS = 20
+_PLAIN = frozenset("a an and by general gnu identifier in international into is licence license licensed of public released software spdx terms the this to under universal version work".split())
+
 _WORD = re.compile(r"[^\W_]+")
 _RESULT = "id long, license string, dice double, start int, length int"
 
 
-def bigrams(text: str) -> Counter[tuple[str, str]]:
-    """Word bigrams of the normal form, with their counts."""
-    words = _WORD.findall(text.lower())
-    return Counter(zip(words, words[1:]))
-
-
-def passages(text: str) -> set[tuple[int, int]]:
-    """Start and end of each line, of each paragraph (lines without a blank one between them), and of the whole text."""
-    spans, at, paragraph = {(0, len(text))}, 0, None
-    for line in text.split("\n"):
-        end = at + len(line)
-        if line.strip():
-            paragraph = at if paragraph is None else paragraph
-            spans |= {(at, end)}
-            last = end
-        elif paragraph is not None:
-            spans |= {(paragraph, last)}
-            paragraph = None
-        at = end + 1
-    return spans if paragraph is None else spans | {(paragraph, last)}
+def _words(text: str) -> list[str]:
+    """The words in lower case, one for each match of ``_WORD``."""
+    found = _WORD.findall(text)
+    return "\n".join(found).lower().split("\n") if found else []
 
 
 class TemplateIndex:
-    """Templates sorted by their number of bigrams, and the bigrams that any of them has."""
+    """Templates as columns of a table that says how often each has each bigram."""
 
     def __init__(self, templates: Mapping[str, Iterable[str]], dice: float) -> None:
         self.dice = dice
-        grams = [(name, bigrams(text)) for name, texts in templates.items() for text in texts]
-        self.templates = sorted(((sum(g.values()), name, g) for name, g in grams if g), key=lambda t: t[:2])
-        self.words = {word for _, _, g in self.templates for pair in g for word in pair}
-        largest = self.templates[-1][0] if self.templates else 0
-        #: No longer passage can reach the threshold with any template.
-        self.most = int(largest * (2 - dice) / dice)
-
-    def best(self, text: str) -> tuple[float, str] | None:
-        """The closest template and its coefficient, if that reaches the threshold; ties go to the first name."""
-        words = _WORD.findall(text.lower())
-        size = len(words) - 1
-        if not 0 < size <= self.most or 2 * sum(w in self.words for w in words) < self.dice * size:
-            return None
-        own, found = Counter(zip(words, words[1:])), []
-        for other, name, template in self.templates:
-            if other * (2 - self.dice) < self.dice * size:
-                continue
-            if other * self.dice > (2 - self.dice) * size:
-                break
-            value = 2 * (own & template).total() / (size + other)
-            if value >= self.dice:
-                found.append((-value, name))
-        return (-min(found)[0], min(found)[1]) if found else None
+        texts = [(name, words) for name, bodies in templates.items() for words in map(_words, bodies) if len(words) > 1]
+        self.names = [name for name, _ in texts]
+        self.needed = [
+            {w for w in words if (len(words) <= NOTICE_WORDS and any(c.isdigit() for c in w)) or (len(words) <= SHORT_WORDS and w not in _PLAIN)}
+            for _, words in texts
+        ]
+        self.words = {word: k for k, word in enumerate(sorted({w for _, words in texts for w in words}))}
+        coded = [Counter(self._pairs(words).tolist()) for _, words in texts]
+        self.pairs = np.array(sorted({pair for grams in coded for pair in grams}), np.int64)
+        #: The last row is that of bigrams which no template has.
+        self.counts = np.zeros((len(self.pairs) + 1, len(texts)), np.int32)
+        for k, grams in enumerate(coded):
+            self.counts[np.searchsorted(self.pairs, list(grams)), k] = list(grams.values())
+        self.sizes = self.counts.sum(axis=0)
+
+    def _pairs(self, words: list[str]) -> np.ndarray:
+        """A number for each bigram, -1 if one of its words is in no template."""
+        codes = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
+        return np.where((codes[:-1] >= 0) & (codes[1:] >= 0), codes[:-1] * len(self.words) + codes[1:], -1)
+
+    def find(self, text: str) -> list[tuple[int, int, str, float]]:
+        """Start, end, licence and coefficient of each passage that reaches the threshold.
+
+        Of passages that overlap, the one stays that has most bigrams in common beyond what the threshold asks for.
+        """
+        words = _words(text)
+        if len(words) < 2 or not len(self.pairs):
+            return []
+        pairs = self._pairs(words)
+        rows = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        rows[self.pairs[rows] != pairs] = len(self.pairs)
+        present = np.unique(rows)
+        # A passage has at least as many bigrams as it shares, so it must share this part of the template's.
+        enough = self.counts[present].sum(axis=0) >= self.sizes * self.dice / (2 - self.dice) - 1e-9
+        found = [(*span, k) for k in np.flatnonzero(enough) for span in self._spans(rows, k) if self.needed[k] <= set(words[span[1] : span[2] + 1])]
+        if not found:
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        taken, kept = np.zeros(len(words), bool), []
+        for _, first, last, value, k in sorted(found, key=lambda x: (-x[0], self.names[x[4]], x[1])):
+            if not taken[first : last + 1].any():
+                taken[first : last + 1] = True
+                kept.append((places[first][0], places[last][1], self.names[k], value))
+        return sorted(kept)
+
+    def _spans(self, rows: np.ndarray, k: int) -> Iterator[tuple[float, int, int, float]]:
+        """From each word where a best passage can start: its score, first and last word, and coefficient.
+
+        The coefficient reaches the threshold when the shared bigrams, less half the threshold for each bigram of the
+        passage, come to half the threshold for each one of the template. That sum is what a best passage has most of.
+        """
+        half, size = self.dice / 2, int(self.sizes[k])
+        least, longest = half * size - 1e-9, int(size * (2 - self.dice) / self.dice) + 1
+        times = self.counts[rows, k]
+        hit = times > 0
+        sums = np.append(0, np.cumsum(hit - half))
+        able = hit & (np.maximum.accumulate(sums[:0:-1])[::-1] - sums[:-1] >= least)
+        if not able.any():
+            return
+        # A bigram counts as often as the template has it: not if that many of the same are between it and the start.
+        order = np.argsort(rows, kind="stable")
+        rank = np.arange(len(rows))
+        back = rank - times[order]
+        same = (back >= 0) & (rows[order[back]] == rows[order]) & hit[order]
+        before, after = np.full(len(rows), -1), np.full(len(rows), 2 * len(rows) + longest)
+        before[order[same]] = order[back[same]]
+        after[order[back[same]]] = order[same]
+        # With a counting bigram just before it, a passage would be better for starting there.
+        spare = ~hit | (after - rank < longest)
+        for first in np.flatnonzero(able & np.append(True, spare[:-1])):
+            part = slice(first, first + longest)
+            score = np.cumsum((hit[part] & (before[part] < first)) - half)
+            last = int(score.argmax())
+            if score[last] >= least:
+                shared = score[last] + half * (last + 1)
+                yield score[last] - half * size, int(first), int(first) + last + 1, round(2 * shared / (size + last + 1), 12)
 
 
 def license_passages(docs: DataFrame, id_col: str = "doc_id", text: Column | str = "text", templates: Mapping[str, Iterable[str]] = TEMPLATES, dice: float = DICE) -> DataFrame:
     """Every passage that matches a licence: the id, ``license``, ``dice``, and its ``start`` and ``length`` in characters.
 
-    Null, empty and wordless texts give no rows. Nothing is shuffled.
+    Passages do not overlap. Null, empty and wordless texts give no rows. Nothing is shuffled.
     """
     index = TemplateIndex(templates, dice)
 
@@ -160,11 +204,8 @@ def license_passages(docs: DataFrame, id_col: str = "doc_id", text: Column | str
         for batch in batches:
             rows = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                body = body.as_py()
-                for start, end in sorted(passages(body)):
-                    match = index.best(body[start:end])
-                    if match:
-                        rows.append({"id": key, "license": match[1], "dice": match[0], "start": start, "length": end - start})
+                for start, end, name, value in index.find(body.as_py()):
+                    rows.append({"id": key, "license": name, "dice": value, "start": start, "length": end - start})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("id", pa.int64()), ("license", pa.string()), ("dice", pa.float64()), ("start", pa.int32()), ("length", pa.int32())]))
 
     text = F.col(text) if isinstance(text, str) else text

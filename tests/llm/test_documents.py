@@ -163,11 +163,38 @@ def test_licences_by_line_paragraph_and_text(spark):
     assert {(0, "MIT"), (1, "CC-BY-4.0"), (2, "MIT")} <= found and {k for k, _ in found} <= {0, 1, 2, 6}
 
 
+@pytest.mark.parametrize("name", sorted(path.stem for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")))
+def test_complete_licences_in_any_layout(name):
+    body = (Path(licenses.__file__).parent / "license_texts" / f"{name}.txt").read_text()
+    commented = "\n".join(f" * {line}" for line in body.split("\n"))
+    text = f"Some words of a file before it. {commented}\nint main() and so on"
+    (start, end, found, value), = licenses.TemplateIndex(licenses.TEMPLATES, licenses.DICE).find(text)
+    assert found == name and value > 0.98 and end - start > 0.9 * len(commented)
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("As the authors say in their letter, all of it is released under the MIT license, and nobody has to ask first.", "MIT"),
+    ("/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY.\n */", "GPL-3.0"),
+    ("Code is available under the Apache License, Version 2.0, unless noted", "Apache-2.0"),
+    ("Code is available under the Apache License, Version 1.1, unless noted", None),
+    ("Distributed under the GNU Lesser General Public License v2.1 or later", "LGPL-2.1"),
+    ("This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n#\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.", "GPL-2.0"),
+    ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    ("SPDX-License-Identifier: BSL-1.0", None),
+    ("Taxis are licensed under the law of the town", None),
+    ("They hold a driving license under the law of the land", None),
+])
+def test_notices_within_other_words(text, name):
+    assert [x[2] for x in licenses.TemplateIndex(licenses.TEMPLATES, licenses.DICE).find(text)] == ([name] if name else [])
+
+
 def test_complete_licences_and_usual_wordings(spark):
     texts = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
-    docs = _docs(spark, [*texts.values(), "Licensed under the BSD 2-Clause License"])
+    docs = _docs(spark, [*texts.values(), "This project is licensed under the MIT License."])
     found = {(r["doc_id"], r["license"]) for r in licenses.license_passages(docs).collect()}
-    assert {*enumerate(texts), (len(texts), "BSD-2-Clause")} <= found
+    assert {*enumerate(texts), (len(texts), "MIT")} <= found
 
 
 def test_shorter_texts_are_one_shingle():
