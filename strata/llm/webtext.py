@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's template removed.
 
 Pages are parsed into blocks of text inside elements. What is never article text goes by its element or class: menus,
-headers, footers, sidebars, notices, adverts, forms, comments, scripts. What else a site repeats is found by counting:
+headers, footers, sidebars, notices, adverts, forms, comments, scripts. A class alone never removes the article or an h1. What else a site repeats is found by counting:
 every element subtree is hashed, Spark counts on how many pages of a host each hash occurs, and subtrees that recur
 on many pages are deleted. Headings, paragraphs and elements that hold them as an article are never template.
 """
@@ -35,8 +35,11 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[list] = []  # tag, skipped, container number or None
+        self.stack: list[list] = []  # tag, skipped, container number or None, doubtful number or None
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.found: list[tuple[str, bool, tuple[int, ...], frozenset[int]]] = []  # blocks with the doubtful elements around them
+        self.held: list[bool] = []  # of each element with a doubtful name: whether it holds a main element or h1
+        self.articles: list[frozenset[int]] = []  # the doubtful elements around each article
         self.containers: list[list] = []  # hash state, may be template
         self.text: list[str] = []
 
@@ -45,9 +48,27 @@ class _Page(HTMLParser):
         self.text.clear()
         if text:
             around = tuple(x[2] for x in self.stack if x[2] is not None)
-            for k in around:
-                self.containers[k][0].update(text + "\n")
-            self.blocks.append((text, any(x[0] in _ARTICLE for x in self.stack), around))
+            self.found.append((text, any(x[0] in _ARTICLE for x in self.stack), around, self._doubtful()))
+
+    def _doubtful(self) -> frozenset[int]:
+        return frozenset(x[3] for x in self.stack if x[3] is not None)
+
+    def finish(self) -> None:
+        """Drop what is in elements named as surroundings, unless they hold a main element, an h1 or the page's article.
+
+        Comments and teasers are often articles as well. The page's own are those inside fewest elements of such names.
+        """
+        self.close()
+        self._flush()
+        held = {k for k, holds in enumerate(self.held) if holds}
+        outside = [around - held for around in self.articles]
+        fewest = min(map(len, outside), default=0)
+        held = held.union(*(around for around in outside if len(around) == fewest))
+        for text, inside, around, doubtful in self.found:
+            if doubtful <= held:
+                for k in around:
+                    self.containers[k][0].update(text + "\n")
+                self.blocks.append((text, inside, around))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -66,7 +87,11 @@ class _Page(HTMLParser):
                     break
         inside = any(x[0] in _ARTICLE for x in self.stack)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        skipped = tag in _SKIPPED or (tag == "header" and not inside) or (tag not in ("html", "body") and bool(names) and bool(_OUTSIDE.search(names)))
+        skipped = tag in _SKIPPED or (tag == "header" and not inside) or bool(self.stack and self.stack[-1][1])
+        doubtful = None
+        if not skipped and tag not in ("html", "body") and names and _OUTSIDE.search(names):
+            doubtful = len(self.held)
+            self.held.append(False)
         number = None
         if tag in _CONTAINERS:
             number = len(self.containers)
@@ -75,7 +100,12 @@ class _Page(HTMLParser):
             for x in self.stack:
                 if x[2] is not None:
                     self.containers[x[2]][1] = False
-        self.stack.append([tag, skipped or bool(self.stack and self.stack[-1][1]), number])
+        self.stack.append([tag, skipped, number, doubtful])
+        if not skipped and tag in ("main", "h1"):
+            for k in self._doubtful():
+                self.held[k] = True
+        if not skipped and tag == "article":
+            self.articles.append(self._doubtful())
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,8 +129,7 @@ class _Page(HTMLParser):
 def _parse(html: str) -> _Page:
     page = _Page()
     page.feed(html)
-    page.close()
-    page._flush()
+    page.finish()
     return page
 
 

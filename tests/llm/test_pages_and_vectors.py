@@ -23,6 +23,15 @@ def test_article_text_without_its_surroundings():
     assert webtext.main_text("") == "" and webtext.main_text("plain <i>text</i>") == "plain text"
 
 
+def test_names_of_surroundings_do_not_remove_the_article():
+    article = "<article><header class='entry-header'><h1>Head</h1></header><p>Text</p><div class='share'>Share</div></article>"
+    comments = "<div class='comments'><article class='comment'><p>First!</p></article></div>"
+    for around in ("%s%s", "<div class='content has-sidebar'><div class='sidebar'>Side</div>%s%s</div>", "<div class='page no-banner'><div id='main-menu-open'>%s</div>%s</div>"):
+        assert webtext.main_text(around % (article, comments)) == "Head\n\nText"
+    assert webtext.main_text("<div class='with-menu'><article><p>Text</p></article><div class='replies'><article><p>Me too</p></article></div></div>") == "Text"
+    assert webtext.main_text("<div class='related-layout related'><h1>Head</h1><p>Text</p></div><div class='ad'>Buy</div>") == "Head\n\nText"
+
+
 def test_subtrees_that_a_host_repeats_are_removed(spark):
     rows = [(k, f"http://a.example/{k}", f"<body><div>Call us today</div><div><h1>T{k}</h1><p>Text {k}</p></div></body>") for k in range(12)]
     rows += [(50, "http://b.example/", "<body><div>Call us today</div></body>"), (51, None, None), (52, "x", "")]
