@@ -2,8 +2,8 @@
 
 Pages are parsed into blocks of text inside elements. What is never article text goes by its element or class: menus,
 headers, footers, sidebars, notices, adverts, forms, comments, scripts. A class alone never removes the article or an h1. What else a site repeats is found by counting:
-every element subtree is hashed, Spark counts on how many pages of a host each hash occurs, and subtrees that recur
-on many pages are deleted. Headings, paragraphs and elements that hold them as an article are never template.
+every element subtree is hashed, Spark counts with how many different articles of a host each hash occurs, and subtrees
+that recur with many are deleted. Headings, paragraphs and elements that hold them as an article are never template.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template if it is on this many pages of its host and on this share of them.
+#: A subtree is template if it is on this many different pages of its host and on this share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
 
@@ -139,18 +139,27 @@ def _marks(page: _Page) -> list[int | None]:
     return [state.intdigest() - (1 << 63) if free and k in used else None for k, (state, free) in enumerate(page.containers)]
 
 
+def _article(blocks: list[tuple[str, bool]]) -> str:
+    whole = not any(inside for _, inside in blocks)
+    return "\n\n".join(text for text, inside in blocks if inside or whole)
+
+
 def main_text(html: str, template: Collection[int] = ()) -> str:
     """The article's blocks, two newlines between them. A page without an article or main element gives all that is left."""
     page = _parse(html)
     marks = _marks(page)
-    blocks = [(text, inside) for text, inside, around in page.blocks if not any(marks[k] in template for k in around)]
-    return "\n\n".join(text for text, inside in blocks if inside or not any(i for _, i in blocks))
+    return _article([(text, inside) for text, inside, around in page.blocks if not any(marks[k] in template for k in around)])
 
 
 def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's subtree hashes, with a hash of its article: copies of an article say nothing about the site."""
     for batch in batches:
-        found = [(key, mark) for key, html in zip(batch.column(0).to_pylist(), batch.column(1)) for mark in {m for m in _marks(_parse(html.as_py())) if m is not None}]
-        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.int64())], names=["id", "mark"])
+        found = []
+        for key, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+            page = _parse(html.as_py())
+            content = xxhash.xxh3_64_intdigest(_article([(text, inside) for text, inside, _ in page.blocks])) - (1 << 63)
+            found += [(key, mark, content) for mark in set(_marks(page)) - {None}]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(3)], names=["id", "mark", "content"])
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html: Column | str = "html") -> DataFrame:
@@ -161,9 +170,9 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     html = F.col(html) if isinstance(html, str) else html
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     hosts = rows.select("id", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]+)", 1)), F.lit("")).alias("host"))
-    subtrees = rows.select("id", "html").mapInArrow(_subtrees, "id long, mark long").join(hosts, "id")
+    subtrees = rows.select("id", "html").mapInArrow(_subtrees, "id long, mark long, content long").join(hosts, "id")
     enough = hosts.groupBy("host").agg(F.greatest(F.lit(LEAST_PAGES), F.ceil(F.count("*") * LEAST_SHARE)).alias("enough"))
-    counts = subtrees.groupBy("host", "mark").agg(F.count("*").alias("n")).join(enough, "host").where("n >= enough").select("host", "mark")
+    counts = subtrees.select("host", "mark", "content").distinct().groupBy("host", "mark").agg(F.count("*").alias("n")).join(enough, "host").where("n >= enough").select("host", "mark")
     template = subtrees.join(counts, ["host", "mark"]).groupBy("id").agg(F.collect_set("mark").alias("template"))
 
     @F.arrow_udf("string")

@@ -40,6 +40,12 @@ def test_subtrees_that_a_host_repeats_are_removed(spark):
     assert texts[50] == ("Call us today", 13) and texts[51] == texts[52] == ("", 0)
 
 
+def test_copies_of_an_article_keep_its_lists(spark):
+    rows = [(k, f"http://a.example/{k}", "<article><h1>Head</h1><p>Text</p><ul><li>One</li><li>Two</li></ul></article>") for k in range(9)]
+    texts = webtext.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).select("text").distinct().collect()
+    assert [r["text"] for r in texts] == ["Head\n\nText\n\nOne\n\nTwo"]
+
+
 def test_archives_ignore_records_inside_payloads(spark, scratch):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     bodies = ["plain", f"x {inner} y", inner, None, "", "WARC/1.1\r\n", "plain", "é" * 5000, inner, "WARC/1.1\r\nContent-Length: 999999\r\n\r\n"]
