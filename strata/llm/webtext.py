@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template if it is on this many different pages of its host and on this share of them.
+#: A subtree is template if it is on this many different pages of its host, however many the host has.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.2
 
 _SKIPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -171,8 +170,7 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     hosts = rows.select("id", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]+)", 1)), F.lit("")).alias("host"))
     subtrees = rows.select("id", "html").mapInArrow(_subtrees, "id long, mark long, content long").join(hosts, "id")
-    enough = hosts.groupBy("host").agg(F.greatest(F.lit(LEAST_PAGES), F.ceil(F.count("*") * LEAST_SHARE)).alias("enough"))
-    counts = subtrees.select("host", "mark", "content").distinct().groupBy("host", "mark").agg(F.count("*").alias("n")).join(enough, "host").where("n >= enough").select("host", "mark")
+    counts = subtrees.select("host", "mark", "content").distinct().groupBy("host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).select("host", "mark")
     template = subtrees.join(counts, ["host", "mark"]).groupBy("id").agg(F.collect_set("mark").alias("template"))
 
     @F.arrow_udf("string")

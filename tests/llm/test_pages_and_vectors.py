@@ -40,6 +40,12 @@ def test_subtrees_that_a_host_repeats_are_removed(spark):
     assert texts[50] == ("Call us today", 13) and texts[51] == texts[52] == ("", 0)
 
 
+def test_boxes_on_a_small_part_of_a_large_host_are_removed(spark):
+    rows = [(k, f"http://a.example/{k}", f"<body><h1>T{k}</h1><p>Text</p>{'<div>Call us</div>' if k < 8 else ''}</body>") for k in range(200)]
+    texts = webtext.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in texts} == {k: f"T{k}\n\nText" for k in range(200)}
+
+
 def test_copies_of_an_article_keep_its_lists(spark):
     rows = [(k, f"http://a.example/{k}", "<article><h1>Head</h1><p>Text</p><ul><li>One</li><li>Two</li></ul></article>") for k in range(9)]
     texts = webtext.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).select("text").distinct().collect()
