@@ -5,7 +5,7 @@ position; backward sampling then draws pieces from the end of the word, each by
 the vocabulary lacks is spelled in byte pieces. Random numbers depend on the row key, the word's place and the step, so
 a row gets the same pieces on every run and machine.
 
-Words are cut before each space, which starts the next word's first piece. Nothing is normalised: decoding returns the
+Words are cut only before spaces: a run of spaces and what follows it up to the next one are a word, however long. Nothing is normalised: decoding returns the
 text byte for byte. The distinct words of a slice of texts are filtered together in numpy.
 """
 
@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.textbytes import mix, text_slices
 
-#: A longer word is spelled in parts of this many bytes.
-LONGEST = 48
-#: The least weight of a piece, and that of byte pieces. The product of LONGEST of them is still a normal double.
+#: The least weight of a piece, and that of byte pieces.
 LEAST = 3e-6
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
-_POWERS = np.full(LONGEST, np.uint64(0x9E3779B97F4A7C15))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.full(48, _STEP)
 _POWERS[0] = 1
 np.multiply.accumulate(_POWERS, out=_POWERS)
 
@@ -136,14 +135,20 @@ class _Lattices:
         weights = np.maximum(trie.weights[self.pieces], LEAST)
         heads = np.flatnonzero(np.append(True, targets[1:] != targets[:-1]))  # every node but the first ones has edges
         bounds = np.append(heads, len(targets))
-        sums = np.ones(nodes[-1])
+        # Sums of long words leave the range of doubles, so each has a power of two of its own.
+        sums, powers = np.ones(nodes[-1]), np.zeros(nodes[-1], np.int64)
         shares = np.empty(len(targets))
         for t in range(1, most + 1):
             first, last = nodes[t] - reach[0], nodes[t + 1] - reach[0]
             low, high = bounds[first], bounds[last]
-            shares[low:high] = sums[self.sources[low:high]] * weights[low:high]
-            sums[nodes[t] : nodes[t + 1]] = np.add.reduceat(shares[low:high], heads[first:last] - low)
-        shares /= sums[targets]
+            begins, source = heads[first:last] - low, self.sources[low:high]
+            target = targets[low:high] - nodes[t]
+            power = np.maximum.reduceat(powers[source], begins)
+            share = np.ldexp(sums[source] * weights[low:high], powers[source] - power[target])
+            total = np.add.reduceat(share, begins)
+            shares[low:high] = share / total[target]
+            sums[nodes[t] : nodes[t + 1]], more = np.frexp(total)
+            powers[nodes[t] : nodes[t + 1]] = power + more
         upto = np.cumsum(shares)
         self.upto = upto - np.repeat(upto[heads] - shares[heads], np.diff(bounds))
         self.upto[bounds[1:] - 1] = 1.0
@@ -182,12 +187,16 @@ def _segment(trie: _Trie, data: np.ndarray, bounds: np.ndarray, keys: np.ndarray
     data = np.insert(data, bounds[filled], 0x20)  # a text's first word starts like any other
     heads = bounds[filled] + np.arange(len(filled))
     begins = data == 0x20
+    begins[1:] &= data[:-1] != 0x20
     begins[heads] = True
     starts = np.flatnonzero(begins)
     place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    starts = np.flatnonzero(place % LONGEST == 0)
     sizes = np.diff(np.append(starts, len(data)))
-    names = np.add.reduceat(_CODES[data] * _POWERS[place % LONGEST], starts)
+    codes = _CODES[data]
+    far = np.flatnonzero(place >= len(_POWERS))
+    codes[far] = mix(codes[far] + place[far].astype(np.uint64) * _STEP)
+    place[far] = 0
+    names = np.add.reduceat(codes * _POWERS[place], starts)
     _, first, which = np.unique(names, return_index=True, return_inverse=True)
     order = np.argsort(-sizes[first], kind="stable")
     rank = np.empty_like(order)

@@ -155,6 +155,18 @@ def test_pieces_come_back_as_text_and_do_not_change(spark, texts):
     assert coded != other
 
 
+def test_long_words_and_runs_of_spaces_are_spelled_whole(spark):
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    known = {piece.decode(errors="replace") for piece, weight in zip(vocabulary.spelled, vocabulary.weights) if weight}
+    signs = [c for c in "中国人大学生日本的一是不了在有我" if c in known]
+    assert signs
+    lines = ["".join(signs) * 400, "if x:\n" + "        y = 1\n" * 200, "a" * 5000]
+    coded = {r["doc_id"]: r for r in pieces.encode(_docs(spark, lines), vocabulary).collect()}
+    assert all(r["lossless"] for r in coded.values())
+    assert not set(coded[0]["pieces"]) & set(vocabulary.byte_ids)
+    assert any(len(vocabulary.spelled[k]) > 1 and not vocabulary.spelled[k].strip(b" ") for k in coded[1]["pieces"])
+
+
 def test_licences_by_line_paragraph_and_text(spark):
     mit = licenses.TEMPLATES["MIT"][2]
     wrapped = "\n".join(" # " + mit[k : k + 70] for k in range(0, len(mit), 70)).replace("# ", "# ", 1)
