@@ -1,9 +1,8 @@
 """Removal of repeated passages: every byte that lies in a long enough string which also starts earlier.
 
-Suffixes are put into buckets by their first bytes, and buckets are refined by the identifiers of later offsets: the
-identifier of a string is made from those of its two halves, over and over. To keep most suffixes out of the shuffle,
-buckets are first compared at few places. Every string of ``LENGTH`` bytes is represented by the bucket with the
-smallest identifier among the shorter ones inside it; equal strings have the same representative. Neighbouring strings
+Strings of ``LENGTH`` bytes are compared by identifiers; that of a string is made from those of its two halves, over and
+over. To keep most strings out of the shuffle, they are first compared at few places. Each is represented by the
+smallest identifier among the strings of half its length inside it; equal strings have the same representative. Neighbouring strings
 with one representative are a run. Equal runs are settled as a whole by their first one. Only the first runs whose
 representative also occurs in another run are refined to single strings and compared.
 """
