@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, licenses, minhash, mixing, pieces, quality, repeats, vectors, warc, webtext
+from strata.llm import exact_dedup, licenses, minhash, mixing, pieces, quality, repeats, rules, vectors, warc, webtext
 from strata.session import new_run_dir
 
 
@@ -80,3 +80,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that also start earlier."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), new_run_dir(spark, "repeated-passages")).drop("kept")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the plain limits and the boosted trees, with the counts that decide it."""
+    judged = rules.apply_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), new_run_dir(spark, "quality-rules"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
