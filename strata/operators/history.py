@@ -37,6 +37,12 @@ def latest_per_key(
     return picked.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
 
 
+def employed_now(df: DataFrame, key: str = "employee_id", changed_at: str = "updated_at", active: str = "is_active") -> DataFrame:
+    """Keys of which no row with the latest change time says that the person has left."""
+    left = F.coalesce(~F.col(active), F.lit(False))
+    return df.groupBy(key).agg(F.max(F.struct(changed_at, left.alias("left"))).alias("last")).where("not last.left").select(key)
+
+
 def current_with_hire_date(
     df: DataFrame,
     key: str = "employee_id",
@@ -117,3 +123,21 @@ def version_history(
         F.col("valid_to").isNull().alias("is_current"),
         "first_landed_at",
     )
+
+
+def join_as_of(records: DataFrame, versions: DataFrame, key: str, at: str, changed_at: str, output: str = "as_of") -> DataFrame:
+    """Add to each record the versions of its key that were valid at the record's own instant ``at``.
+
+    ``output`` is an array of the other columns of ``versions``: all distinct versions that share the latest
+    ``changed_at`` not after ``at``; null when the key had none yet. Both sides are sorted together once per key, so
+    no record is paired with the versions it does not meet. Copies of a version collapse before the shuffle.
+    """
+    body = [c for c in versions.columns if c not in (key, changed_at)]
+    states = versions.groupBy(key, changed_at).agg(F.collect_set(F.struct(*body)).alias(output))
+    record = F.struct(*[c for c in records.columns if c != key])
+    events = records.select(key, F.col(at).alias("_at"), record.alias("_record")).unionByName(
+        states.select(key, F.col(changed_at).alias("_at"), output), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(key).orderBy("_at", F.col("_record").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    met = events.withColumn(output, F.last(output, ignorenulls=True).over(so_far)).where("_record is not null")
+    return met.select(key, "_record.*", output)

@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.values import json_value_double, json_value_text, salary_band, text_to_double, utc_date
-from strata.operators import cleaning, enrich, history, metrics, quality
+from strata.functions.values import json_value_double, json_value_text, plain_decimal_to_double, salary_band, text_to_double, utc_date
+from strata.operators import cleaning, enrich, hierarchy, history, metrics, quality
 from strata.operators.layout import zorder
-from strata.plans import medallion, models, tables, workforce
+from strata.plans import erasure, medallion, models, tables, workforce
 from strata.session import new_run_dir, run_timestamp
 from strata.sources import api
 from strata.sources.files import load_table, read_parquet, table_path
@@ -32,8 +32,10 @@ REVIEWS = "performance_reviews"
 TRAININGS = "trainings"
 BUDGET = "budget_lines"
 API = "api_responses"
+ASSIGNMENTS = "job_assignments"
 
 AS_OF_DATE = dt.date(2025, 1, 1)
+ERASE_LEFT_BEFORE = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 SNAPSHOT_AS_OF = dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
 
 # The employee extract as the data dictionary declares it.
@@ -603,3 +605,49 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract read as typed rows, exactly as stored."""
     return read_parquet(spark, table_path(data_dir, EMPLOYEES))
 
+
+
+def reporting_line_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employed people below each manager, directly and through all levels, from everyone's latest assignment."""
+    latest = load_table(spark, data_dir, ASSIGNMENTS).groupBy("employee_id").agg(F.max(F.struct("start_date", "assignment_id", "manager_id")).alias("last"))
+    lines = latest.select(F.col("employee_id").alias("member"), F.col("last.manager_id").alias("manager"))
+    employed = history.employed_now(_employees(spark, data_dir)).select(F.col("employee_id").alias("member"))
+    found = hierarchy.span_of_control(lines, employed, new_run_dir(spark, "reporting-lines"))
+    return found.withColumnsRenamed({"manager": "manager_id", "counted": "employed"})
+
+
+def employee_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees missing from the extract or the API, and where the API contradicts the extract as it stood."""
+    pages = api.parse_pages(load_table(spark, data_dir, API).where("status_code = 200")).where("_is_page")
+    found = pages.select("fetched_at", "response_id", F.posexplode("_page.data").alias("position", "e")).where("e.employeeId is not null").select(
+        F.col("e.employeeId").alias("employee_id"), "fetched_at", "response_id", "position", F.col("e.contact.email").alias("email"),
+        F.col("e.department.id").alias("department_id"), json_value_double("e.salary", plain_decimal_to_double).alias("salary"),
+    )
+    return workforce.reconcile_sources(_employees(spark, data_dir), found)
+
+
+def monthly_payroll_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every employee earned in each month of 2019 to 2024, written by month beside a list of unpaid employed days."""
+    run_dir = new_run_dir(spark, "payroll")
+    spans = workforce.employed_spans(_employees(spark, data_dir), dt.date(workforce.FIRST_YEAR, 1, 1), dt.date(workforce.LAST_YEAR + 1, 1, 1))
+    spans.write.parquet(f"{run_dir}/employed_spans")
+    spans = read_parquet(spark, f"{run_dir}/employed_spans")
+    unpaid = spans.where("salary is null").groupBy("employee_id").agg(F.min("start").alias("first_day"), F.sum(F.datediff("stop", "start")).alias("days"))
+    unpaid.write.parquet(f"{run_dir}/employed_without_salary")
+    # A range sort lets each task write a few months only, and splits a month that is too large for one task.
+    workforce.monthly_payroll(spans).repartitionByRange("month", "employee_id").write.partitionBy("month").parquet(f"{run_dir}/payroll")
+    return read_parquet(spark, f"{run_dir}/payroll").select("employee_id", "month", "paid_days", "gross_pay")
+
+
+def personal_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee table without names and e-mails of people who left before 2023; reviews and API pages are written too.
+
+    Logs how many rows changed in each table, which is all that is kept about the run.
+    """
+    run_dir = new_run_dir(spark, "erasure")
+    given = [load_table(spark, data_dir, t) for t in (EMPLOYEES, REVIEWS, API)]
+    for table, erased in erasure.erase_people(*given, ERASE_LEFT_BEFORE).items():
+        changed = Observation(table)
+        erased.observe(changed, F.count_if("_changed").alias("rows")).drop("_changed").write.parquet(f"{run_dir}/{table}")
+        log.info("erasure changed %d rows of %s", changed.get["rows"], table)
+    return read_parquet(spark, f"{run_dir}/{EMPLOYEES}")

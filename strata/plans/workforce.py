@@ -26,7 +26,7 @@ from strata.functions.values import (
     tenure_years,
     utc_date,
 )
-from strata.operators.history import DELIVERY_COLUMNS, current_with_hire_date, latest_per_key
+from strata.operators.history import DELIVERY_COLUMNS, current_with_hire_date, join_as_of, latest_per_key
 from strata.operators.metrics import percent
 
 FIRST_YEAR = 2019
@@ -523,3 +523,60 @@ def budget_forecast(budget_lines: DataFrame, first_year: int = FIRST_YEAR, last_
         "slope",
         "intercept",
     )
+
+
+def _matches(value: Column, held: Column) -> Column:
+    """Whether one of the ``held`` values equals ``value``; null when there is nothing to compare."""
+    held = F.filter(held, lambda v: v.isNotNull())
+    return F.when(value.isNotNull() & (F.size(held) > 0), F.array_contains(held, value))
+
+
+def reconcile_sources(hr: DataFrame, api_employees: DataFrame) -> DataFrame:
+    """One row per employee of either source: where they occur, and whether the API agrees with the extract of its time.
+
+    ``api_employees`` has ``employee_id, fetched_at, response_id, position, email, department_id, salary``; an employee's
+    latest object counts. It is compared with the extract's versions at ``fetched_at``; of several with the same change
+    time, one that agrees is enough. Missing values, NaN included, compare as null.
+    """
+    mail = lambda c: F.lower(F.trim(c))
+    newest = api_employees.groupBy("employee_id").agg(F.max(F.struct("fetched_at", "response_id", "position", mail("email").alias("email"), F.col("department_id").cast("long").alias("department_id"), present("salary").alias("salary"))).alias("api"))
+    versions = hr.select("employee_id", "updated_at", mail("email").alias("held_email"), F.col("department_id").cast("long").alias("held_department"), present("salary").alias("held_salary"))
+    compared = join_as_of(newest.select("employee_id", "api.*"), versions, "employee_id", "fetched_at", "updated_at").select(
+        "employee_id",
+        F.lit(True).alias("in_api"),
+        _matches(F.col("email"), F.col("as_of.held_email")).alias("email_match"),
+        _matches(F.col("department_id"), F.col("as_of.held_department")).alias("department_match"),
+        _matches(F.col("salary"), F.col("as_of.held_salary")).alias("salary_match"),
+    )
+    known = hr.select("employee_id").distinct().withColumn("in_extract", F.lit(True))
+    both = known.join(compared, "employee_id", "full")
+    return both.select("employee_id", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("in_extract", "in_api")], "email_match", "department_match", "salary_match")
+
+
+def employed_spans(hr: DataFrame, first_day: dt.date, end_day: dt.date) -> DataFrame:
+    """Runs of days on which an employee was employed at one salary: ``employee_id, start, stop, salary``.
+
+    A day counts as it stood at its end (UTC). ``stop`` is the day after the run. The salary is the latest valid one, so
+    a version without a valid salary leaves the last in force; it is null before the first. Rows of one day collapse
+    before the shuffle, and no row is made per day.
+    """
+    left, valid = F.coalesce(~F.col("is_active"), F.lit(False)), (F.col("salary") > 0) & ~F.isnan("salary")
+    days = hr.groupBy("employee_id", utc_date("updated_at").alias("day")).agg(
+        F.max(F.struct("updated_at", left.alias("left")))["left"].alias("left"),
+        F.max(F.when(valid, F.struct("updated_at", "salary")))["salary"].alias("salary"),
+    )
+    w = Window.partitionBy("employee_id").orderBy("day")
+    spans = days.select(
+        "employee_id", F.greatest("day", F.lit(first_day)).alias("start"), F.least(F.lead("day").over(w), F.lit(end_day)).alias("stop"),
+        "left", F.last("salary", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("salary"),
+    )
+    return spans.where("not left and start < stop").drop("left")
+
+
+def monthly_payroll(spans: DataFrame) -> DataFrame:
+    """``employee_id, month, paid_days, gross_pay`` from :func:`employed_spans`: a twelfth of the annual salary for a full month."""
+    paid = spans.where("salary is not null").withColumn("month", F.explode(F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("interval 1 month"))))
+    next_month = F.add_months("month", 1)
+    days = F.datediff(F.least("stop", next_month), F.greatest("start", "month"))
+    pay = F.col("salary") / 12 * (days / F.datediff(next_month, "month"))
+    return paid.groupBy("employee_id", "month").agg(F.sum(days).cast("int").alias("paid_days"), F.sum(pay).alias("gross_pay"))

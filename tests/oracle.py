@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("hr_employees", "departments", "budget_lines", "performance_reviews", "trainings", "api_responses")
+TABLES = ("hr_employees", "departments", "budget_lines", "performance_reviews", "trainings", "api_responses", "job_assignments")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
