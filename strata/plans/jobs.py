@@ -19,6 +19,7 @@ from strata.functions.values import json_value_double, json_value_text, plain_de
 from strata.operators import cleaning, enrich, hierarchy, history, metrics, quality
 from strata.operators.layout import zorder
 from strata.plans import erasure, medallion, models, tables, workforce
+from strata.plans.current_state import CurrentState
 from strata.session import new_run_dir, run_timestamp
 from strata.sources import api
 from strata.sources.files import load_table, read_parquet, table_path
@@ -539,7 +540,7 @@ def employee_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed merged by landing year into a current-state table, one batch merged twice."""
-    store = _store(spark, "upsert")
+    state = CurrentState(spark, new_run_dir(spark, "upsert"))
     feed = _employees(spark, data_dir)
     year = F.year(F.col("landed_at"))
     batches = [
@@ -548,7 +549,9 @@ def upsert_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.where((year > 2020) & (year <= 2022)),
         feed.where(year > 2022),
     ]
-    return tables.merge_batches(spark, store, "employees_current", batches)
+    for batch in batches:
+        state.merge(batch)
+    return state.read(feed)
 
 
 def layer_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:

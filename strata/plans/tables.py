@@ -1,9 +1,10 @@
 """Layer-table maintenance: partitioned loads with an audit trail, schema evolution,
-incremental file loads with a ledger, and the current-state merge of a change feed."""
+and incremental file loads with a ledger."""
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -13,8 +14,6 @@ from pyspark.sql import types as T
 
 from strata.functions.values import utc_date
 from strata.operators.cleaning import ingest_metadata, normalize_column_names
-from strata.operators.history import latest_per_key, upsert_latest
-from strata.sources.layers import LayerStore
 
 
 def load_by_landing_date(df: DataFrame, path: str, arrival: str = "landed_at") -> None:
@@ -86,14 +85,19 @@ class IncrementalLoader:
     def load(self, landing: DataFrame, run_ts: dt.datetime) -> int:
         """Load the files of ``landing`` (a file-source DataFrame) not loaded before.
 
-        The new rows are written once; the ledger entries (one per file) are then
+        The file listing is compared with the ledger first, so files already loaded are
+        never opened, and without new files nothing is read or written. The new rows are written once; the ledger entries (one per file) are then
         counted from the written run folder, so the landing files are read a
         single time. Returns the number of rows appended.
         """
         run_id = f"{run_ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        lineage = normalize_column_names(ingest_metadata(landing, run_ts))
-        loaded = self.ledger().select("source_file").distinct()
-        fresh = lineage.join(loaded, lineage["_source_file"] == loaded["source_file"], "left_anti")
+        listed = self.spark.createDataFrame([(f,) for f in landing.inputFiles()], "source_file string")
+        new = [r.source_file for r in listed.join(self.ledger(), "source_file", "left_anti").collect()]
+        if not new:
+            return 0
+        # File metadata writes a path without a host as scheme:/path; a filter on it keeps Spark from opening other files.
+        paths = [re.sub(r"^([^:/]+):///", r"\1:/", f) for f in new]
+        fresh = normalize_column_names(ingest_metadata(landing.where(F.col("_metadata.file_path").isin(paths)), run_ts))
         run_path = f"{self.bronze_path}/_run={run_id}"
         fresh.write.mode("errorifexists").parquet(run_path)
         entries = (
@@ -117,21 +121,3 @@ class IncrementalLoader:
         except AnalysisException:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         return bronze.join(committed, "_run", "left_semi").drop("_run")
-
-
-def merge_batches(
-    spark: SparkSession, store: LayerStore, table: str, batches: list[DataFrame], key: str = "employee_id"
-) -> DataFrame:
-    """Merge change batches one after another into a current-state layer table.
-
-    Parquet has no in-place merge, so each merge writes a new version folder
-    ``table/v=<n>`` from the previous version and the batch; readers take the
-    latest version. Returns the final version.
-    """
-    current = None
-    for i, batch in enumerate(batches):
-        merged = latest_per_key(batch, key) if current is None else upsert_latest(current, batch, key)
-        target = f"{table}/v={i:06d}"
-        store.write(merged, "silver", target, mode="errorifexists")
-        current = store.read(spark, "silver", target)
-    return current
