@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.stats import rank_among
 
@@ -102,3 +103,35 @@ def file_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
     return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(*aggs)
+
+
+def files_for(rows: int, rows_per_file: int = 1_000_000, least: int = 8) -> int:
+    """How many files a table of ``rows`` rows is written to; small tables get ``least``, so that reads can skip some."""
+    return max(least, math.ceil(rows / rows_per_file))
+
+
+class ClusteredTable:
+    """A table with an index of each file's value ranges, so that selective reads open only files that can match.
+
+    The index is a small table beside the data, one row per file, made by one scan after the table was written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, index_path: str, columns: Sequence[str], schema: T.StructType) -> None:
+        self.spark, self.index_path, self.columns = spark, index_path, tuple(columns)
+        self.table = spark.read.schema(schema).parquet(path)
+
+    def build_index(self) -> None:
+        file_ranges(self.table, self.columns).coalesce(1).write.parquet(self.index_path)
+
+    def read(self, **ranges: tuple[object, object]) -> tuple[DataFrame, int, int]:
+        """Rows whose values lie within ``ranges``, ends included, and how many files are opened and skipped for them.
+
+        A null never lies within a range; columns without a range may hold anything.
+        """
+        index = self.spark.read.parquet(self.index_path)
+        meets, matches = F.lit(True), F.lit(True)
+        for column, (low, high) in ranges.items():
+            meets &= (F.col(f"min_{column}") <= F.lit(high)) & (F.col(f"max_{column}") >= F.lit(low))
+            matches &= F.col(column).between(F.lit(low), F.lit(high))
+        files = [r.file for r in index.where(meets).select("file").collect()]
+        return self.table.where(F.col("_metadata.file_path").isin(files) & matches), len(files), index.count() - len(files)

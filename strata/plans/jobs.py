@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from strata.functions.values import json_value_double, json_value_text, plain_decimal_to_double, salary_band, text_to_double, utc_date
 from strata.operators import cleaning, enrich, hierarchy, history, metrics, quality
-from strata.operators.layout import zorder
+from strata.operators.layout import ClusteredTable, files_for, zorder
 from strata.plans import erasure, medallion, models, tables, workforce
 from strata.plans.current_state import CurrentState
 from strata.session import new_run_dir, run_timestamp
@@ -600,7 +601,7 @@ def zorder_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract rewritten along a Z-order curve of department_id and updated_at."""
     path = f"{new_run_dir(spark, 'zorder')}/silver/employees_zorder"
     hr = _employees(spark, data_dir)
-    zorder(hr, path, ["department_id", "updated_at"], files=max(8, spark.sparkContext.defaultParallelism))
+    zorder(hr, path, ["department_id", "updated_at"], files=files_for(hr.count()))
     return spark.read.parquet(path)
 
 
@@ -609,7 +610,6 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, EMPLOYEES))
 
 
-
 def reporting_line_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employed people below each manager, directly and through all levels, from everyone's latest assignment."""
     latest = load_table(spark, data_dir, ASSIGNMENTS).groupBy("employee_id").agg(F.max(F.struct("start_date", "assignment_id", "manager_id")).alias("last"))
@@ -654,3 +654,32 @@ def personal_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         erased.observe(changed, F.count_if("_changed").alias("rows")).drop("_changed").write.parquet(f"{run_dir}/{table}")
         log.info("erasure changed %d rows of %s", changed.get["rows"], table)
     return read_parquet(spark, f"{run_dir}/{EMPLOYEES}")
+
+
+def _whole_days(first: dt.date, last: dt.date) -> tuple[dt.datetime, dt.datetime]:
+    """The first and the last microsecond (UTC) of a run of days."""
+    start = lambda day: dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    return start(first), start(last + dt.timedelta(days=1)) - dt.timedelta(microseconds=1)
+
+
+#: Audit requests for changed employee records: the values that the rows asked for lie between.
+AUDIT_REQUESTS = {
+    1: {"department_id": (107, 107), "updated_at": _whole_days(dt.date(2023, 1, 1), dt.date(2023, 3, 31))},
+    2: {"department_id": (134, 134)},
+    3: {"updated_at": _whole_days(dt.date(2022, 6, 13), dt.date(2022, 6, 19))},
+}
+
+
+def clustered_change_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed records for each audit request, from the files of the clustered table that can hold them."""
+    run_dir, hr = new_run_dir(spark, "lookup"), _employees(spark, data_dir)
+    columns = ["department_id", "updated_at"]
+    zorder(hr, f"{run_dir}/silver/employees", columns, files=files_for(hr.count()))
+    table = ClusteredTable(spark, f"{run_dir}/silver/employees", f"{run_dir}/silver/employees_index", columns, hr.schema)
+    table.build_index()
+    found = []
+    for request, ranges in AUDIT_REQUESTS.items():
+        rows, opened, skipped = table.read(**ranges)
+        log.info("audit request %d opens %d files and skips %d", request, opened, skipped)
+        found.append(rows.select(F.lit(request).alias("request"), *hr.columns))
+    return reduce(DataFrame.unionByName, found)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from strata.operators.history import version_history
-from strata.operators.layout import compact, file_ranges, zorder
+from strata.operators.layout import ClusteredTable, compact, file_ranges, zorder
 from strata.plans import tables, workforce
 from strata.streaming import jobs as streams
 
@@ -43,6 +44,29 @@ def test_zorder_keeps_rows_and_narrows_files(spark, scratch):
     assert sum(time) / len(time) < 0.7 * full_time
 
 
+def test_clustered_reads_open_only_files_that_can_match(spark, scratch):
+    """Every other file is overwritten with text that is not Parquet, made up for this test; the rows still equal a full scan."""
+    df = _events(spark, 2000).withColumn("department_id", F.when(F.col("employee_id") > 2, F.col("department_id")))
+    zorder(df, f"{scratch}/z", ["department_id", "updated_at"], files=8)
+    table = ClusteredTable(spark, f"{scratch}/z", f"{scratch}/index", ["department_id", "updated_at"], df.schema)
+    table.build_index()
+    week = (dt.datetime(2020, 3, 1, tzinfo=UTC), dt.datetime(2020, 3, 8, tzinfo=UTC))
+    for ranges in ({"updated_at": week}, {"department_id": (104, 105), "updated_at": week}):
+        rows, opened, skipped = table.read(**ranges)
+        full = df.where(F.col("updated_at").between(*week) & (F.col("department_id").between(104, 105) if "department_id" in ranges else F.lit(True)))
+        assert opened + skipped == 8 and skipped >= 2
+        assert sorted(map(str, rows.collect())) == sorted(map(str, full.collect())) != []
+    rows, expected = table.read(**ranges)[0], full.collect()
+    index = spark.read.parquet(f"{scratch}/index")
+    needed = {Path(r.file).name for r in rows.select(F.col("_metadata.file_path").alias("file")).distinct().collect()}
+    held = {Path(r.file).name for r in index.where((F.col("max_updated_at") < week[0]) | (F.col("min_updated_at") > week[1])).collect()}
+    assert held and not needed & held
+    for name in held:
+        Path(scratch, "z", name).write_text("not a table")
+        Path(scratch, "z", f".{name}.crc").unlink(missing_ok=True)
+    assert sorted(map(str, table.read(**ranges)[0].collect())) == sorted(map(str, expected))
+
+
 def test_incremental_loader_skips_loaded_files(spark, scratch):
     df = _events(spark)
     for i, part in enumerate([df.where("employee_id < 20"), df.where("employee_id >= 20")]):
@@ -130,6 +154,52 @@ def test_stream_silver_restart_writes_each_record_once(spark, scratch):
     assert first["department_name"] == "Ten" and str(first["hire_date"]) == "2019-01-10"
 
 
+def test_copy_that_arrives_months_later_is_dropped_without_state(spark, scratch):
+    """Silver looks records up in its own table, by the month they changed; nothing is kept in the checkpoint for it."""
+    hist = _history(spark)
+    landing, silver = f"{scratch}/landing", f"{scratch}/silver"
+    depts = spark.createDataFrame([(10, "Ten", "m"), (10, "Ten again", "m")], "department_id int, name string, manager string")
+
+    def deliver(rows):
+        rows.coalesce(1).write.parquet(landing, mode="append")
+        streams.stream_silver(streams.landing_stream(spark, landing, hist.schema), depts, silver, f"{scratch}/ck")
+
+    deliver(hist)
+    rows = spark.read.parquet(silver).count()
+    late = hist.withColumn("landed_at", F.col("landed_at") + F.expr("interval 120 days"))
+    deliver(late)
+    assert spark.read.parquet(silver).count() == rows
+    deliver(hist.where("employee_id = 2").withColumn("landed_at", F.col("landed_at") - F.expr("interval 1 hour")))
+    found = streams.read_silver(spark, silver)
+    assert found.count() == 6
+    assert {r.landed_at for r in found.where("employee_id = 2").collect()} == {dt.datetime(2019, 2, 1, 4)}
+    assert not Path(scratch, "ck", "state").exists()
+
+
+def test_department_metrics_are_right_after_every_batch(spark, scratch):
+    """Three deliveries, one with a known employee, one with a new department; then the last batch is run again."""
+    schema = "employee_id long, department_id int, salary double, score double"
+    deliveries = [[(1, 10, 100.0, 4.0), (1, 10, 200.0, None), (2, 10, float("nan"), 3.0)], [(1, 10, 50.0, 5.0), (3, 20, None, None)], [(4, None, 9.0, 4.5), (2, 10, 1.0, 1.0)]]
+    depts = spark.createDataFrame([(10, "Ten"), (20, "Twenty"), (20, "Old twenty")], "department_id int, name string")
+    landing, path, seen = f"{scratch}/landing", f"{scratch}/gold", []
+    for rows in deliveries:
+        seen += rows
+        df = spark.createDataFrame(rows, schema)
+        df.coalesce(1).write.parquet(landing, mode="append")
+        streams.stream_workforce_metrics(streams.landing_stream(spark, landing, df.schema), depts, path, f"{scratch}/ck")
+        found = {(r.department_id, r.department_name): (r.employee_rows, r.employees, r.min_salary, r.max_salary, r.high_performers) for r in streams.workforce_metrics(spark, path).collect()}
+        expected = {}
+        for dep, name in [(10, "Ten"), (20, "Twenty"), (20, "Old twenty"), (None, None)]:
+            own = [r for r in seen if r[1] == dep]
+            pay = [r[2] for r in own if r[2] is not None and r[2] == r[2]]
+            if own:
+                expected[dep, name] = (len(own), len({r[0] for r in own}), min(pay, default=None), max(pay, default=None), sum((r[3] or 0) >= 4 for r in own))
+        assert found == expected
+    last = spark.createDataFrame(deliveries[-1], schema)
+    streams.add_to_metrics(last, depts, path, 2)
+    assert streams.workforce_metrics(spark, path).agg(F.sum("employee_rows")).first()[0] == 8
+
+
 def test_stream_bronze_restart_keeps_every_row_once(spark, scratch):
     hist = _history(spark)
     landing = f"{scratch}/landing"
