@@ -197,6 +197,10 @@ def foreign_key_violations(tables: dict[str, DataFrame], keys: Sequence[ForeignK
     return out
 
 
+#: Copies of one row that a task makes from their count at a time.
+COPIES_PER_TASK = 100_000
+
+
 @dataclass(frozen=True)
 class Validation:
     """What ``validate`` returns.
@@ -251,13 +255,18 @@ def validate(
     but differing elsewhere are all quarantined. Quarantined rows carry
     ``failed_rules``. Copies are counted per distinct row and numbered again from
     that count, so the split depends on the rows alone, not on how they are
-    partitioned, and a hot group of copies never lands in one task.
+    partitioned. Large groups are numbered in runs of ``COPIES_PER_TASK``, which are
+    spread over tasks before the copies are made again.
     """
     cols = df.columns
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     keys = copies.groupBy(*unique).agg(F.sum("_copies").alias("_occurrences"), F.count(F.lit(1)).alias("_distinct"))
     flagged = null_safe_join(copies, keys, list(unique), "left")
-    flagged = flagged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    few = flagged.where(F.col("_copies") <= COPIES_PER_TASK).withColumn("_first", F.lit(1).cast("long"))
+    many = flagged.where(F.col("_copies") > COPIES_PER_TASK).withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), "_copies", F.lit(COPIES_PER_TASK).cast("long"))))
+    flagged = few.unionByName(many.repartition("_first", *unique))
+    last = F.least("_copies", F.col("_first") + (COPIES_PER_TASK - 1))
+    flagged = flagged.withColumn("_copy", F.explode(F.sequence("_first", last)))
 
     unique_name = ",".join(unique)
     checks: list[tuple[str, str, Column]] = []

@@ -471,8 +471,8 @@ def salary_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_employees_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct employees per department, exact for small departments."""
-    return workforce.distinct_employees_approx(_employees(spark, data_dir))
+    """Rows and distinct employees per department."""
+    return workforce.distinct_employees(_employees(spark, data_dir))
 
 
 # Currency labels as typed in budget lines, mapped to ISO codes.

@@ -417,20 +417,14 @@ def salary_quantiles_approx(hr: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def distinct_employees_approx(hr: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct employees per department by HyperLogLog++, exact for small groups.
+def distinct_employees(hr: DataFrame) -> DataFrame:
+    """Rows and distinct employees per department, exactly.
 
-    Groups whose estimate is under ``exact_below`` are recounted exactly; their
-    distinct sets are small by construction, so the exact pass stays cheap.
+    Distinct pairs are found first and counted afterwards, both with a partial step before the shuffle, so a department
+    with most of the rows is spread over all tasks and one scan is enough.
     """
-    approx = hr.groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("employee_id", rsd).alias("_est")
-    )
-    small = approx.where(F.col("_est") < exact_below).select("department_id")
-    exact = null_safe_join(hr.select("department_id", "employee_id"), small, ["department_id"], "left_semi")
-    exact = exact.groupBy("department_id").agg(F.count_distinct("employee_id").alias("_exact"))
-    out = null_safe_join(approx, exact, ["department_id"], "left")
-    return out.select("department_id", "rows", F.coalesce("_exact", "_est").cast("bigint").alias("employees"))
+    pairs = hr.groupBy("department_id", "employee_id").agg(F.count(F.lit(1)).alias("rows"))
+    return pairs.groupBy("department_id").agg(F.sum("rows").alias("rows"), F.count("employee_id").alias("employees"))
 
 
 def duplicate_reduction(hr: DataFrame) -> DataFrame:

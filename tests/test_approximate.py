@@ -59,18 +59,11 @@ def test_salary_quantiles_rank_error(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_distinct_employees_relative_error(spark, data_root, folder):
+def test_distinct_employees(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    exact = dict(
-        _con(d).execute("SELECT department_id, count(DISTINCT employee_id) FROM hr_employees GROUP BY department_id").fetchall()
-    )
-    got = {r["department_id"]: r["employees"] for r in jobs.distinct_employees_approx(spark, d).collect()}
-    assert set(got) == set(exact)
-    for k, n in exact.items():
-        if n < 100:
-            assert got[k] == n
-        else:
-            assert abs(got[k] - n) <= 0.05 * n
+    exact = _con(d).execute("SELECT department_id, count(*), count(DISTINCT employee_id) FROM hr_employees GROUP BY department_id").fetchall()
+    got = jobs.distinct_employees_approx(spark, d).select("department_id", "rows", "employees").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(exact, key=str)
 
 
 def test_attrition_model_beats_chance_on_held_out(spark, data_root):

@@ -193,12 +193,14 @@ def test_stage_counter_counts_while_writing(spark, scratch):
     assert counter.counts() == {"x": 10}
 
 
-@pytest.mark.parametrize("form", ["as built", "repartitioned", "read from files"])
-def test_validation_keeps_one_of_each_valid_row(spark, scratch, form):
+@pytest.mark.parametrize("form", ["as built", "repartitioned", "read from files", "large groups"])
+def test_validation_keeps_one_of_each_valid_row(spark, scratch, form, monkeypatch):
     # Invented stock batch: 40 good rows with 1 to 3 copies each, one key with two versions, one gap, one low value.
     good = [(f"sku{k}", k % 7, float(k)) for k in range(40) for _ in range(1 + k % 3)]
     bad = [("twice", 1, 2.0), ("twice", 2, 2.0), ("gap", None, 3.0), ("low", 1, -0.5)]
     df = spark.createDataFrame(good + bad, "sku string, shelf int, weight double")
+    if form == "large groups":
+        monkeypatch.setattr(quality, "COPIES_PER_TASK", 2)
     if form == "repartitioned":
         df = df.repartition(8)
     if form == "read from files":
