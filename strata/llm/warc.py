@@ -35,11 +35,12 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url: Column
     """Write one record per row as gzip-compressed archives under ``path``.
 
     Of equal payloads of at least ``least_bytes`` bytes, that with the smallest id is a response; the others are revisit
-    records without a body that refer to it. Null payloads count as empty. Rows need an id; rows without one are refused.
+    records without a body that refer to it. Null payloads count as empty. Rows without an id are
+    always responses and come back without one.
     """
     url, payload = (F.col(c) if isinstance(c, str) else c for c in (url, payload))
     body = F.coalesce(payload, F.lit(""))
-    rows = pages.select(F.when(F.col(id_col).isNotNull(), F.col(id_col).cast("long")).otherwise(F.raise_error(F.lit("a page has no id"))).alias("id"), F.regexp_replace(F.coalesce(url, F.lit("")), r"\p{Cntrl}", "").alias("url"), body.alias("body"))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.regexp_replace(F.coalesce(url, F.lit("")), r"\p{Cntrl}", "").alias("url"), body.alias("body"))
     rows = rows.withColumns({"digest": payload_digest("body"), "size": F.octet_length("body")})
     first = pages.select(F.col(id_col).cast("long").alias("first"), payload_digest(body).alias("digest"), F.octet_length(body).alias("n")).where(F.col("n") >= least_bytes).groupBy("digest").agg(F.min("first").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     marked = rows.join(first, "digest", "left")
@@ -47,7 +48,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url: Column
     again = F.coalesce(again, F.lit(False))
     fields = F.concat(
         F.lit(MAGIC), F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("id"), F.lit(">\r\nWARC-Target-URI: "), F.col("url"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "), F.col("url"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\nWARC-Payload-Length: "), F.col("size"),
         F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Length: "), F.when(again, 0).otherwise(F.col("size")), F.lit(_END), F.when(again, "").otherwise(F.col("body")),

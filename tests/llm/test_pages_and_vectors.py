@@ -66,6 +66,15 @@ def test_archives_ignore_records_inside_payloads(spark, scratch):
         assert tuple(rows[k][c] for c in ("payload_bytes", "payload_digest", "sound", "record_type", "refers_to")) == want
 
 
+def test_archives_keep_pages_without_an_id(spark, scratch):
+    pages = spark.createDataFrame([(None, None, "same"), (None, "u", "same"), (4, "u", "same"), (2, "u", "same"), (None, "u", "alone"), (None, "u", "alone")], "page_id long, url string, html string")
+    warc.write_warc(pages, f"{scratch}/archives")
+    rows = warc.read_warc(spark, f"{scratch}/archives", f"{scratch}/run").collect()
+    assert all(r.sound for r in rows)
+    found = sorted(((r.record_id, r.record_type, r.refers_to, r.payload_bytes) for r in rows), key=str)
+    assert found == sorted([(None, "response", None, 4)] * 2 + [(None, "response", None, 5)] * 2 + [(2, "response", None, 4), (4, "revisit", 2, 4)], key=str)
+
+
 def test_vector_groups_match_all_pairs(spark, scratch):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 32))
