@@ -1,10 +1,12 @@
 """Removal of repeated passages: every byte that lies in a long enough string which also starts earlier.
 
-Strings of ``LENGTH`` bytes are compared by identifiers; that of a string is made from those of its two halves, over and
-over. To keep most strings out of the shuffle, they are first compared at few places. Each is represented by the
-smallest identifier among the strings of half its length inside it; equal strings have the same representative. Neighbouring strings
-with one representative are a run. Equal runs are settled as a whole by their first one. Only the first runs whose
-representative also occurs in another run are refined to single strings and compared.
+Strings are sorted into buckets of a shorter string inside them, and buckets that still hold different texts are refined
+by identifiers of more bytes around it, round after round (bucket-pointer refinement). Only positions in shared buckets go on.
+
+To start with few rows, every string is filed under the smallest identifier among its substrings of ``length - SPAN + 1``
+bytes, the anchor, which equal strings have in common. Neighbouring strings with one anchor are a piece. Equal pieces
+are settled as a whole by their first one. The first pieces of a bucket are then split where their anchors are equally far
+away, so that equal strings stay in pieces of one bucket, until each piece is one string.
 """
 
 from __future__ import annotations
@@ -20,71 +22,81 @@ from pyspark.sql import functions as F
 from strata.llm.textbytes import mix, text_slices
 
 LENGTH = 100
+#: Strings that one anchor can stand for, at most, and how many times smaller the pieces of the next round are.
+SPAN = 64
+SPLIT = 4
+SLICE = 1 << 18
+
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
-_STEP = np.uint64(0xD6E8FEB86659FD93)
-
-
-def bucket_ids(data: np.ndarray, size: int) -> np.ndarray:
-    """An identifier for the ``size`` bytes from each offset on, refined from identifiers of halves at later offsets."""
-    if size == 1:
-        return _CODES[data]
-    half = size // 2
-    ids = bucket_ids(data, half)
-    count = len(data) - size + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
-    joined = mix(ids[:count] * _STEP + ids[half : half + count])
-    return mix(joined * _STEP + _CODES[data[size - 1 :]]) if size % 2 else joined
-
-
-def representatives(short: np.ndarray, span: int) -> np.ndarray:
-    """For each string, the place of the first smallest identifier among the ``span`` short ones inside it."""
-    count = len(short) - span + 1
-    best = np.arange(len(short))
-    reach = 1
-    while reach < span:
-        step = min(reach, span - reach)
-        left, right = best[: len(best) - step], best[step:]
-        best = np.where(short[right] < short[left], right, left)
-        reach += step
-    return best[:count]
+_BASE = 0x9E3779B97F4A7C15
+_PIECES = "id long, place long, bucket long, cover long"
 
 
-def _texts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    for first, last, data, bounds in text_slices(batch.column(1)):
-        for k in np.flatnonzero(np.diff(bounds) >= length):
-            yield first + int(k), data[bounds[k] : bounds[k + 1]]
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
-def _marks(length: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, marks, froms, counts, covers = [], [], [], [], []
-            for row, data in _texts(batch, length):
-                short, names = bucket_ids(data, length // 2), bucket_ids(data, length)
-                places = representatives(short, length - length // 2 + 1)
-                heads = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-                ids.append(np.full(len(heads), batch.column(0)[row].as_py()))
-                marks.append(short[places[heads]].view(np.int64))
-                froms.append(heads)
-                sizes = np.diff(np.append(heads, len(places)))
-                counts.append(sizes)
-                # The first and the last string of a run overlap, so together they hold all of its bytes.
-                covers.append(mix(names[heads] * _STEP + names[heads + sizes - 1] + sizes.astype(np.uint64)).view(np.int64))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(marks)), pa.array(np.concatenate(froms).astype(np.int32)), pa.array(np.concatenate(counts).astype(np.int16)), pa.array(np.concatenate(covers))], names=["id", "mark", "start", "n", "cover"])
+class Substrings:
+    """Identifiers of any substrings of some bytes, from running sums of a polynomial."""
+
+    def __init__(self, longest: int) -> None:
+        self.up, self.down = _powers(_BASE, longest), _powers(pow(_BASE, -1, 1 << 64), longest)
+
+    def load(self, data: np.ndarray) -> None:
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_CODES[data] * self.up[: len(data)], out=self.sums[1:])
+
+    def ids(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return mix((self.sums[starts + sizes] - self.sums[starts]) * self.down[starts])
+
+    def ids_of_all(self, size: int) -> np.ndarray:
+        return mix((self.sums[size:] - self.sums[:-size]) * self.down[: len(self.sums) - size])
 
-    return run
 
+def anchor_span(length: int) -> int:
+    """The largest power of ``SPLIT`` that is below ``length`` and at most ``SPAN``."""
+    span = 1
+    while span * SPLIT < length and span < SPAN:
+        span *= SPLIT
+    return span
 
-def _strings(length: int):
+
+def _anchored(found: Substrings, data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The pieces of some texts: number of the text, start in ``data``, bytes to the anchor, strings, bucket and cover."""
+    span = anchor_span(length)
+    found.load(data)
+    short = found.ids_of_all(length - span + 1)
+    # The upper half of the identifier decides, then the place, so that equal strings have the same anchor.
+    best = (short & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(short), dtype=np.uint64)
+    reach = 1
+    while reach < span:
+        best = np.minimum(best[:-reach], best[reach:])
+        reach *= 2
+    anchors = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(anchors)]
+    inside = np.arange(len(anchors)) + length <= bounds[owners + 1]
+    heads = inside.copy()
+    heads[1:] &= (anchors[1:] != anchors[:-1]) | ~inside[:-1]
+    starts = np.flatnonzero(heads)
+    before = np.append(0, np.cumsum(inside))
+    counts = np.diff(np.append(before[starts], before[-1]))
+    return owners[starts], starts, anchors[starts] - starts, counts, short[anchors[starts]], found.ids(starts, counts - 1 + length)
+
+
+def _pieces(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Substrings(SLICE + length)
         for batch in batches:
-            for row, data in _texts(batch, length):
-                names = bucket_ids(data, length).view(np.int64)
-                runs = np.array([(r["start"], r["n"]) for r in batch.column(2)[row].as_py()])
-                places = np.arange(runs[:, 1].sum()) + np.repeat(runs[:, 0] - np.cumsum(runs[:, 1]) + runs[:, 1], runs[:, 1])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), batch.column(0)[row].as_py())), pa.array(places.astype(np.int32)), pa.array(names[places])], names=["id", "start", "name"])
+            keys = batch.column(0).to_numpy()
+            for first, _, data, bounds in text_slices(batch.column(1), SLICE):
+                # Only a text that is longer than a slice takes several turns. No string is lost where they meet.
+                for at in range(0, len(data) - length + 1, SLICE):
+                    part = data[at : at + SLICE + length - 1]
+                    owners, starts, leads, counts, buckets, covers = _anchored(found, part, np.minimum(bounds, len(part)) if at == 0 else np.array([0, len(part)]), length)
+                    places = (starts + at - bounds[owners]) << 16 | leads << 8 | counts
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[first + owners]), pa.array(places), pa.array(buckets.view(np.int64)), pa.array(covers.view(np.int64))], names=["id", "place", "bucket", "cover"])
 
     return run
 
@@ -93,15 +105,13 @@ def _cut(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, later, copy in zip(*(batch.column(k) for k in range(4))):
+            for key, text, later in zip(*(batch.column(k) for k in range(3))):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 gone = np.zeros(len(data) + 1, np.int64)
-                if copy.as_py() and len(data) >= length:
-                    gone[0] = 1
-                elif later.is_valid:
-                    starts, sizes = (later.values.field(c).to_numpy().astype(np.int64) for c in ("start", "n"))
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, starts + sizes - 1 + length, -1)
+                if later.is_valid:
+                    places = later.values.to_numpy()
+                    np.add.at(gone, places >> 16, 1)
+                    np.add.at(gone, (places >> 16) + (places & 255) - 1 + length, -1)
                 gone = np.cumsum(gone[:-1]) > 0
                 left = data[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -111,6 +121,27 @@ def _cut(length: int):
     return run
 
 
+def _start() -> Column:
+    return F.shiftright("place", 16)
+
+
+def _count() -> Column:
+    return F.col("place").bitwiseAND(255)
+
+
+def _split(pieces: DataFrame, size: int, length: int) -> DataFrame:
+    """Pieces of at most ``size`` strings, in buckets of the bytes that all strings as far from their anchor share."""
+    lead = F.shiftright("place", 8).bitwiseAND(255)
+    rows = pieces.select("id", "body", _start().alias("start"), lead.alias("lead"), (lead - _count() + 1).alias("least"))
+    rows = rows.withColumn("part", F.explode(F.sequence(F.floor(F.col("least") / size), F.floor(F.col("lead") / size))))
+    rows = rows.withColumns({"far": F.least("lead", F.col("part") * size + size - 1), "near": F.greatest("least", F.col("part") * size)})
+    skipped, count = F.col("lead") - F.col("far"), F.col("far") - F.col("near") + 1
+    place = F.shiftleft(F.col("start") + skipped, 16) + F.shiftleft("far", 8) + count
+    body = F.substring("body", (skipped + 1).cast("int"), (count + length - 1).cast("int"))
+    common = F.substring("body", (F.col("lead") - F.col("part") * size + 1).cast("int"), F.lit(length - size + 1))
+    return rows.select("id", place.alias("place"), F.xxhash64(common).alias("bucket"), F.xxhash64(body).alias("cover"), body.alias("body"))
+
+
 def remove_repeats(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text: Column | str = "text", length: int = LENGTH) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -120,27 +151,34 @@ def remove_repeats(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text:
     and not null.
     """
     spark = docs.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run_dir}/{name}")
+
     text = F.col(text) if isinstance(text, str) else text
     whole = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    # A copy of an earlier text is removed whole and need not be looked at again.
-    named = whole.select("id", F.sha2("text", 256).alias("digest"))
-    first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    named.join(first, "digest").where("id <> first").select("id", F.lit(True).alias("copy")).write.parquet(f"{run_dir}/copies")
-    copies = spark.read.parquet(f"{run_dir}/copies")
-    marks = whole.join(copies, "id", "left_anti").mapInArrow(_marks(length), "id long, mark long, start int, n short, cover long")
-    marks.write.parquet(f"{run_dir}/marks")
-    marks = spark.read.parquet(f"{run_dir}/marks")
-    run = ["mark", "cover", "n"]
-    marks.groupBy(run).agg(F.min(F.struct("id", "start")).alias("origin"), F.count("*").alias("times")).write.parquet(f"{run_dir}/runs")
-    first_runs = spark.read.parquet(f"{run_dir}/runs")
-    again = marks.join(first_runs.where("times > 1"), run).where(F.struct("id", "start") != F.col("origin")).select("id", "start", F.col("n").cast("int").alias("n"))
-    shared = first_runs.groupBy("mark").agg(F.count("*").alias("kinds")).where("kinds > 1").select("mark")
-    runs = first_runs.join(shared, "mark").select("origin.*", "n").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    strings = whole.join(runs, "id").select("id", "text", "runs").mapInArrow(_strings(length), "id long, start int, name long")
-    strings.write.parquet(f"{run_dir}/strings")
-    strings = spark.read.parquet(f"{run_dir}/strings")
-    origin = strings.groupBy("name").agg(F.min(F.struct("id", "start")).alias("origin"), F.count("*").alias("times")).where("times > 1").select("name", "origin")
-    single = strings.join(origin, "name").where(F.struct("id", "start") != F.col("origin")).select("id", "start", F.lit(1).alias("n"))
-    later = again.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("later"))
-    ready = whole.join(later, "id", "left").join(copies, "id", "left").select("id", "text", "later", F.coalesce("copy", F.lit(False)).alias("copy"))
+    pieces = whole.mapInArrow(_pieces(length), _PIECES)
+    later = None
+    size = anchor_span(length)
+    while True:
+        buckets = stored(pieces.groupBy("bucket").count().where("count > 1").select("bucket"), f"buckets-{size}")
+        shared = stored(pieces.join(buckets, "bucket"), f"shared-{size}")
+        kinds = shared.groupBy("bucket", "cover").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("times"))
+        kinds = stored(kinds, f"kinds-{size}")
+        again = shared.join(kinds.where("times > 1"), ["bucket", "cover"]).where(F.struct("id", "place") != F.col("first")).select("id", "place")
+        later = again if later is None else later.unionByName(again)
+        if size == 1:
+            break
+        mixed = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
+        still = kinds.join(mixed, "bucket").select("first.*")
+        if "body" in shared.columns:
+            still = still.join(shared, ["id", "place"]).select("id", "place", "body")
+        else:
+            body = F.substring(F.col("text").cast("binary"), (_start() + 1).cast("int"), (_count() + length - 1).cast("int"))
+            still = whole.join(still, "id").select("id", "place", body.alias("body"))
+        size //= SPLIT
+        pieces = _split(stored(still, f"open-{size}"), size, length)
+    places = later.groupBy("id").agg(F.collect_list("place").alias("later"))
+    ready = whole.join(places, "id", "left").select("id", "text", "later")
     return ready.mapInArrow(_cut(length), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)

@@ -90,8 +90,13 @@ def test_exact_copies_and_a_second_batch(spark, run_dir, texts):
     assert index.read().count() == len(groups) + 1
 
 
-def test_repeated_bytes_match_a_scan_of_all_strings(spark, run_dir, texts):
-    length = 20
+@pytest.mark.parametrize("length", [20, 100])
+def test_repeated_bytes_match_a_scan_of_all_strings(spark, run_dir, texts, length):
+    # Made-up rows: one text is longer than what a task looks at in one go, and passages of it come again elsewhere.
+    rng = random.Random(length)
+    long = " ".join(f"{rng.randrange(10**6)}" for _ in range(45_000))
+    shared = [long, "start " + long[262_000:262_400] + " end", long[:99], long[5:105], "ab" * 300, "x" * 99 + "ab" * 60]
+    texts = [*texts, *shared]
     rows = {r["doc_id"]: r for r in repeats.remove_repeats(_docs(spark, texts), run_dir, length=length).collect()}
     seen = set()
     for k, text in enumerate(texts):
@@ -108,6 +113,10 @@ def test_repeated_bytes_match_a_scan_of_all_strings(spark, run_dir, texts):
         assert bytes(got["kept"]) == left and got["kept_sha256"] == hashlib.sha256(left).hexdigest()
 
 
+def test_repeated_bytes_of_nothing(spark, run_dir):
+    assert repeats.remove_repeats(_docs(spark, []), run_dir).count() == 0
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 500), ("c", 0)], "source string, source_size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
