@@ -79,14 +79,21 @@ def _with_components(postings: DataFrame, components: DataFrame) -> DataFrame:
     return postings.join(components, F.col("id") == F.col("node"), "left").select("id", "tokens", F.coalesce("component", "id").alias("component"))
 
 
-def _leader_pairs(postings: DataFrame, classes: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+def _sketches(classes: DataFrame) -> DataFrame:
+    """What candidates are compared by: the size of each set and one byte a coordinate, which agree at least as often."""
+    return classes.select("id", F.col("n_shingles").alias("size"), F.transform("signature", lambda x: (x.bitwiseAND(255) - 128).cast("byte")).alias("sketch"))
+
+
+def _leader_pairs(postings: DataFrame, sketches: DataFrame, components: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each set with the most similar of the sets that lead its posting lists in this turn, by signature: ``a, b``."""
     lists = _with_components(postings, components).select("id", "component", F.explode("tokens").alias("token"))
     order = [F.min(F.struct(F.xxhash64("id", F.lit(turn * LEADERS + k)), "id", "component")) for k in range(LEADERS)]
     leaders = lists.groupBy("token").agg(F.array_distinct(F.array(*order)).alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     pairs = lists.join(leaders.select("token", "leaders"), "token").select("id", "component", F.explode("leaders").alias("leader")).where("component <> leader.component").select("id", F.col("leader.id").alias("leader"))
-    ends = [classes.select(F.col("id").alias(name), F.col("signature").alias(f"of_{name}")) for name in ("id", "leader")]
-    signed = pairs.distinct().join(ends[0], "id").join(ends[1], "leader")
+    ends = [sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"of_{name}"), F.col("size").alias(f"size_{name}")) for name in ("id", "leader")]
+    # The smaller set's share of the larger one is the most that they can be alike.
+    alike = 100 * F.least("size_id", "size_leader") >= percent * F.greatest("size_id", "size_leader")
+    signed = pairs.distinct().join(ends[0], "id").join(ends[1], "leader").where(alike)
     agree = F.size(F.filter(F.zip_with("of_id", "of_leader", lambda x, y: x == y), lambda same: same))
     near = signed.select("id", "leader", agree.alias("agree")).where(F.col("agree") >= AGREE)
     best = near.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("agree", "leader")), asc=False).alias("best"))
@@ -100,34 +107,39 @@ def _merge(labels: np.ndarray, members: np.ndarray) -> None:
         labels[np.isin(labels, old)] = old[0]
 
 
-def _agreeing(table: pa.Table) -> pa.Table:
+def _agreeing(percent: int):
     """Join the open sets of one block pair of a posting list that agree in enough coordinates: ``a, b``, a star each."""
-    ids, comps, blocks = (table.column(c).to_numpy() for c in ("id", "component", "block"))
-    signs = np.array(table.column("signature").to_pylist(), dtype=np.int32)
-    labels = np.arange(len(ids))
-    one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
-    right = np.flatnonzero(blocks == two)
-    for k in np.flatnonzero(blocks == one):
-        near = right[(comps[right] != comps[k]) & ((signs[right] == signs[k]).sum(axis=1) >= AGREE)]
-        _merge(labels, np.append(near, k))
-    joined = labels != np.arange(len(ids))
-    return pa.table({"a": ids[joined], "b": ids[labels[joined]]})
-
-
-def _in_block_pairs(rows: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
-    """Deal each group to tasks that hold two of its blocks, so that every pair meets in one of them."""
-    dealt = rows.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, comps, blocks, sizes = (table.column(c).to_numpy() for c in ("id", "component", "block", "size"))
+        signs = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        labels = np.arange(len(ids))
+        one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
+        right = np.flatnonzero(blocks == two)
+        for k in np.flatnonzero(blocks == one):
+            alike = 100 * np.minimum(sizes[right], sizes[k]) >= percent * np.maximum(sizes[right], sizes[k])
+            near = right[alike & (comps[right] != comps[k])]
+            near = near[(signs[near] == signs[k]).sum(axis=1) >= AGREE]
+            _merge(labels, np.append(near, k))
+        joined = labels != np.arange(len(ids))
+        return pa.table({"a": ids[joined], "b": ids[labels[joined]]})
+
+    return run
+
+
+def _in_block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Deal each group, of ``blocks`` blocks, to tasks that hold two of them, so that every pair meets in one task."""
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("blocks", "other").groupBy(key, "one", "two")
 
 
-def _open_cells(postings: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+def _open_cells(postings: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Star edges that join all sets of different components that agree in at least ``AGREE`` coordinates."""
-    known = _with_components(postings, components)
-    lists = known.select("id", "component", F.explode("tokens").alias("token"))
+    lists = _with_components(postings, components).select("id", "component", F.explode("tokens").alias("token"))
     mixed = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = lists.join(classes.select("id", "signature"), "id")
-    return _in_block_pairs(rows, "token", mixed.where("low <> high").select("token", "blocks")).applyInArrow(_agreeing, "a long, b long")
+    rows = lists.join(mixed.where("low <> high").select("token", "blocks"), "token").join(sketches, "id")
+    return _in_block_pairs(rows, "token").applyInArrow(_agreeing(percent), "a long, b long")
 
 
 def _linked(words: int, percent: int):
@@ -164,7 +176,7 @@ def _open_links(cells: DataFrame, components: DataFrame, texts: DataFrame, words
     rows = texts.join(cells.select(F.col("node").alias("id"), F.col("component").alias("cell")), "id")
     rows = rows.join(components, F.col("id") == F.col("node"), "left").select("cell", "id", F.coalesce("component", "id").alias("component"), "text")
     blocks = rows.groupBy("cell").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("blocks"))
-    return _in_block_pairs(rows, "cell", blocks).applyInArrow(_linked(words, percent), "a long, b long")
+    return _in_block_pairs(rows.join(blocks, "cell"), "cell").applyInArrow(_linked(words, percent), "a long, b long")
 
 
 def _confirm(words: int, percent: int):
@@ -218,21 +230,22 @@ def near_duplicates(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text:
 
     whole = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("text"))
     prints = stored(whole.mapInArrow(_fingerprints(words), _PRINTS), "prints")
-    classes = prints.where("n_shingles > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.min("signature").alias("signature"))
+    classes = prints.where("n_shingles > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"))
     classes = stored(classes, "classes")
     postings = stored(_postings(classes), "postings")
+    sketches = _sketches(classes)
     texts = stored(whole.join(postings.select("id"), "id", "left_semi"), "texts")
 
     components = spark.createDataFrame([], "node long, component long")
     for turn in range(TURNS + 1):
         if turn < TURNS:
-            links = _links(_leader_pairs(postings, classes, components, turn), texts, words, percent)
+            links = _links(_leader_pairs(postings, sketches, components, turn, percent), texts, words, percent)
         else:
-            cells = connected_components(_open_cells(postings, classes, components), run_dir, "cells")
+            cells = connected_components(_open_cells(postings, sketches, components, percent), run_dir, "cells")
             links = _open_links(cells, components, texts, words, percent)
         stars = components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(stars.unionByName(links), run_dir, f"components-{turn}")
 
-    named = classes.join(components, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    named = classes.select("digest", "id").join(components, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     labelled = prints.join(named, "digest", "left").withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")))
     return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
