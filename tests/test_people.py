@@ -123,3 +123,11 @@ def test_erasure_removes_the_leaver_and_nothing_else(spark):
     again = erasure.erase_people(*[df.drop("_changed") for df in erased.values()], before)
     assert [df.where("_changed").count() for df in erased.values()] == [2, 3, 2]
     assert [df.where("_changed").count() for df in again.values()] == [0, 0, 0]
+
+
+def test_monthly_rows_are_made_after_the_last_shuffle(spark):
+    spans = spark.createDataFrame([(1, dt.date(2020, 11, 16), dt.date(2021, 2, 1), 1200.0), (1, dt.date(2021, 2, 1), dt.date(2021, 2, 15), 2400.0), (2, dt.date(2021, 1, 1), dt.date(2021, 1, 2), None)], "employee_id long, start date, stop date, salary double")
+    pay = workforce.monthly_payroll(spans)
+    plan = pay._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange") and plan.count("Exchange") == 1
+    assert [(str(r.month), r.paid_days, round(r.gross_pay, 6)) for r in pay.orderBy("month").collect()] == [("2020-11-01", 15, 50.0), ("2020-12-01", 31, 100.0), ("2021-01-01", 31, 100.0), ("2021-02-01", 14, 100.0)]
