@@ -43,6 +43,19 @@ def test_merge_leaves_files_of_unchanged_parts(spark, scratch):
     assert len(rows) == 201 and rows[7] == 2 and rows[8] == 1 and rows[None] == 1
 
 
+def test_merges_write_what_changed_until_much_was_added(spark, scratch):
+    state = current_state.CurrentState(spark, f"{scratch}/t")
+    first = _batch(spark, [(i, 1, 1.0, True, 0) for i in range(400)])
+    state.merge(first)
+    written = []
+    for day in range(1, 8):
+        state.merge(_batch(spark, [(i, day, 1.0, True, day) for i in range(40)]))
+        written.append(spark.read.parquet(f"{state.path}/{state.merges()[-1][1]}").count())
+    assert written[0] == 40 and max(written) > 40
+    rows = {r.employee_id: r.department_id for r in state.read(first).collect()}
+    assert rows == {i: 7 if i < 40 else 1 for i in range(400)} and state.read(first).count() == 400
+
+
 def test_merge_that_did_not_commit_is_invisible(spark, scratch, monkeypatch):
     state = current_state.CurrentState(spark, f"{scratch}/t")
     first = _batch(spark, [(i, 1, 1.0, True, 5) for i in range(20)])
