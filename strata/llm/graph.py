@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -11,7 +11,8 @@ def connected_components(edges: DataFrame, run_dir: str, name: str = "components
 
     Alternates the "large star" and "small star" steps, which link the neighbours of a node to the smallest one
     among them. The number of rounds grows with the logarithm of the longest path. Each round is written under
-    ``run_dir``, so neither lineage nor driver memory grows with the graph. Self-links and repeated links are ignored.
+    ``run_dir``, so neither lineage nor driver memory grows with the graph. A round is one query of three shuffles: Spark's
+    driver keeps a thread for each recent shuffle. Self-links and repeated links are ignored.
     """
     spark = edges.sparkSession
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
@@ -21,16 +22,16 @@ def connected_components(edges: DataFrame, run_dir: str, name: str = "components
     turn = 0
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*").where("a <> b").distinct()
+        large = both.withColumn("low", F.least("a", F.min("b").over(Window.partitionBy("a")))).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        low = F.min("b").over(Window.partitionBy("a"))
+        small = large.withColumn("low", low).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*").where("a <> b").distinct()
         path = f"{run_dir}/{name}-{turn}"
-        small.write.parquet(path)
+        seal = Observation()
+        small.observe(seal, F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")).write.parquet(path)
         links = spark.read.schema(small.schema).parquet(path)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(state) == seen or state[0] == 0:
+        state = (seal.get["links"], seal.get["hash"])
+        if state == seen or state[0] == 0:
             break
-        seen, turn = tuple(state), turn + 1
+        seen, turn = state, turn + 1
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
