@@ -14,6 +14,7 @@ cell is compared exactly, two bounded blocks at a time; a task returns one link
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -214,6 +215,19 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return both.mapInArrow(_confirm(words, percent), "a long, b long")
 
 
+def _stored_by_id(df: DataFrame, path: str) -> DataFrame:
+    """Store rows in buckets of their ``id``: joins on it read them in place and shuffle only the other side."""
+    spark = df.sparkSession
+    # Joins shuffle a table again that has fewer buckets than the session has shuffle partitions.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"by_id_{uuid.uuid4().hex}"
+    df.repartition(buckets, "id").write.bucketBy(buckets, "id").option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    # Only the name goes; the files stay at the path, where the frame reads them.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def near_duplicates(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text: Column | str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -234,7 +248,7 @@ def near_duplicates(docs: DataFrame, run_dir: str, id_col: str = "doc_id", text:
     classes = stored(classes, "classes")
     postings = stored(_postings(classes), "postings")
     sketches = _sketches(classes)
-    texts = stored(whole.join(postings.select("id"), "id", "left_semi"), "texts")
+    texts = _stored_by_id(whole.join(postings.select("id"), "id", "left_semi"), f"{run_dir}/texts")
 
     components = spark.createDataFrame([], "node long, component long")
     for turn in range(TURNS + 1):

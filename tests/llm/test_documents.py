@@ -74,6 +74,20 @@ def test_near_duplicates_of_nothing(spark, run_dir):
     assert minhash.near_duplicates(_docs(spark, []), run_dir).count() == 0
 
 
+def test_texts_are_shuffled_once_for_all_joins_on_their_id(spark, run_dir, monkeypatch):
+    """Candidate pairs go to the stored texts, not the texts to the pairs; no table name is left behind."""
+    joined, links = [], minhash._links
+    monkeypatch.setattr(minhash, "_links", lambda pairs, texts, *rest: joined.append(texts) or links(pairs, texts, *rest))
+    before = {t.name for t in spark.catalog.listTables()}
+    minhash.near_duplicates(_docs(spark, ["a b c d", "a b c d e", "a b c d e f", "x y z"] * 3), run_dir, words=2)
+    assert len(joined) == minhash.TURNS
+    for texts in joined:
+        pairs = spark.range(9).withColumnRenamed("id", "a")
+        plan = pairs.hint("merge").join(texts, pairs["a"] == texts["id"])._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
 def test_exact_copies_and_a_second_batch(spark, run_dir, texts):
     index = exact_dedup.DigestIndex(spark, run_dir, f"digests_{uuid.uuid4().hex}")
     rows = exact_dedup.exact_duplicates(_docs(spark, texts), index).collect()
